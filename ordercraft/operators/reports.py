@@ -121,13 +121,15 @@ def product_summary(
     )
 
 
-PRODUCT_ORDER = [F.col("sales").desc(), F.col("product_name").asc_nulls_last()]
+def product_order() -> list[Column]:
+    """Sales descending, then name ascending with NULL last."""
+    return [F.col("sales").desc(), F.col("product_name").asc_nulls_last()]
 
 
 def top_products(lines: DataFrame, k: int = 10, filt: DashboardFilter = NO_FILTER) -> DataFrame:
     """The ``k`` products with the highest sales, ties by name, NULL name last."""
     grouped = _finish_products(filt.apply(lines).groupBy("product_name").agg(*product_columns()))
-    return top_k(grouped, PRODUCT_ORDER, k).select(
+    return top_k(grouped, product_order(), k).select(
         "rank", "product_name", "category", "sales", "profit", "rows", "margin_pct"
     )
 
@@ -161,12 +163,14 @@ def customer_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_ORDER = [F.col("total_revenue").desc(), F.col("customer_id").asc()]
+def customer_order() -> list[Column]:
+    """Revenue descending, then customer ID ascending."""
+    return [F.col("total_revenue").desc(), F.col("customer_id").asc()]
 
 
 def top_customers(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest revenue, ties by ID; ignores dashboard filters."""
-    ranked = top_k(customer_summary(lines), CUSTOMER_ORDER, k)
+    ranked = top_k(customer_summary(lines), customer_order(), k)
     return ranked.select(
         "rank",
         "customer_id",

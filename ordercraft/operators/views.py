@@ -135,6 +135,6 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
         F.col("g.rows").alias("rows"),
         ratio_or_zero(F.col("g.profit"), F.col("g.sales"), 100.0).alias("margin_pct"),
     )
-    w = Window.partitionBy("view_id").orderBy(*reports.PRODUCT_ORDER)
+    w = Window.partitionBy("view_id").orderBy(*reports.product_order())
     ranked = per_view.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("view_id", "rank", "product_name", "category", "sales", "profit", "rows", "margin_pct")

@@ -11,6 +11,7 @@ restart continues from the last committed version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,29 +31,26 @@ class RunningFigure:
     name: str
     keys: tuple[str, ...]
     accepted_only: bool
-    state: dict  # state column -> expression over validated rows (summed across batches)
-    finish: dict  # output column -> expression over the merged state
+    state: Callable[[], dict]  # state column -> expression over validated rows, summed
+    finish: Callable[[], dict]  # output column -> expression over the merged state
 
     def batch_state(self, validated: DataFrame) -> DataFrame:
         rows = validated.filter(~F.col("is_rejected")) if self.accepted_only else validated
-        keyed = rows.withColumns(_KEY_EXPRESSIONS) if self.keys else rows
-        aggs = [F.sum(expr).alias(col) for col, expr in self.state.items()]
+        keyed = rows.withColumn("month", month_key("order_date")) if "month" in self.keys else rows
+        aggs = [F.sum(expr).alias(col) for col, expr in self.state().items()]
         if self.keys:
             return keyed.groupBy(*self.keys).agg(*aggs)
         return keyed.agg(*aggs)
 
     def merge(self, previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         both = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
-        aggs = [F.sum(c).cast(batch.schema[c].dataType).alias(c) for c in self.state]
+        aggs = [F.sum(c).cast(batch.schema[c].dataType).alias(c) for c in self.state()]
         if self.keys:
             return both.groupBy(*self.keys).agg(*aggs)
         return both.agg(*aggs)
 
     def present(self, state: DataFrame) -> DataFrame:
-        return state.select(*self.keys, *[expr.alias(c) for c, expr in self.finish.items()])
-
-
-_KEY_EXPRESSIONS = {"month": month_key("order_date")}
+        return state.select(*self.keys, *[expr.alias(c) for c, expr in self.finish().items()])
 
 
 def _money(c: str) -> Column:
@@ -64,22 +62,26 @@ def _count() -> Column:
 
 
 def _as_double(c: str) -> Column:
-    return F.col(c).cast("double")
+    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+
+def _rows() -> Column:
+    return F.coalesce(F.col("rows"), F.lit(0).cast("bigint"))
 
 
 QUALITY_COUNTS = RunningFigure(
     "quality_counts",
     ("rejection_reasons",),
     False,
-    {"rows": _count()},
-    {"rows": F.col("rows")},
+    lambda: {"rows": _count()},
+    lambda: {"rows": _rows()},
 )
 MARGIN_BY_REGION = RunningFigure(
     "margin_by_region",
     ("region",),
     True,
-    {"sales": _money("sales"), "profit": _money("profit")},
-    {
+    lambda: {"sales": _money("sales"), "profit": _money("profit")},
+    lambda: {
         "sales": _as_double("sales"),
         "profit": _as_double("profit"),
         "margin_pct": ratio_or_zero(_as_double("profit"), _as_double("sales"), 100.0),
@@ -89,19 +91,19 @@ MONTHLY_SALES = RunningFigure(
     "monthly_sales",
     ("month",),
     True,
-    {"sales": _money("sales")},
-    {"sales": _as_double("sales")},
+    lambda: {"sales": _money("sales")},
+    lambda: {"sales": _as_double("sales")},
 )
 KPI_TOTALS = RunningFigure(
     "kpi_totals",
     (),
     True,
-    {"sales": _money("sales"), "profit": _money("profit"), "rows": _count()},
-    {
+    lambda: {"sales": _money("sales"), "profit": _money("profit"), "rows": _count()},
+    lambda: {
         "total_sales": _as_double("sales"),
         "total_profit": _as_double("profit"),
-        "total_orders": F.col("rows"),
-        "avg_order_value": ratio_or_zero(_as_double("sales"), F.col("rows")),
+        "total_orders": _rows(),
+        "avg_order_value": ratio_or_zero(_as_double("sales"), _rows()),
     },
 )
 
