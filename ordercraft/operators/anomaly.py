@@ -8,7 +8,9 @@ the seed, never on the partitioning.  Each tree is grown from at most
 model is a table of at most ``n_trees * (2 ** (depth + 1) - 1)`` nodes; it is
 broadcast and every row is scored in Arrow batches by a pandas UDF.  Rows
 scoring strictly above the exact ``1 - contamination`` percentile of all
-scores are anomalies (-1), the rest inliers (1).
+scores are anomalies (-1), the rest inliers (1).  The percentile is the
+nearest-rank one, so at most a ``contamination`` share is ever flagged; ties
+at the cut can only lower the share.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.operators.quantiles import exact_percentile
+from ordercraft.operators.quantiles import nearest_rank_percentile
 from ordercraft.schema import FEATURES
 
 EULER_GAMMA = 0.5772156649015329
@@ -196,7 +198,7 @@ class IsolationForest:
         score = model.score_column(spark)
         scores = complete.select(score.alias("s")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            cut = exact_percentile(scores, "s", 1.0 - self.contamination)
+            cut = nearest_rank_percentile(scores, "s", 1.0 - self.contamination)
         finally:
             scores.unpersist()
         return complete.withColumn(

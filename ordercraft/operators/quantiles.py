@@ -14,6 +14,7 @@ value.  Results depend only on the multiset of values.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,3 +80,18 @@ def exact_percentile(df: DataFrame, column: str, q: float, buckets: int = DEFAUL
     ).first()
     high_value = low_value if upper < probe["le"] else probe["next"]
     return (upper - position) * low_value + (position - lower) * high_value
+
+
+def nearest_rank_percentile(df: DataFrame, column: str, q: float, buckets: int = DEFAULT_BUCKETS) -> float | None:
+    """The smallest value with at least a share ``q`` of the values at or below it.
+
+    Unlike the interpolated percentile, at most ``1 - q`` of the values lie
+    strictly above it, whatever the row count.
+    """
+    if not 0.0 < q <= 1.0:
+        raise ValueError("q must lie in (0, 1]")
+    n = df.filter(F.col(column).isNotNull()).count()
+    if n == 0:
+        return None
+    rank = math.ceil(Fraction(q).limit_denominator(10**9) * n) - 1
+    return value_at_rank(df, column, max(rank, 0), buckets)
