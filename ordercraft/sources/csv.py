@@ -24,6 +24,12 @@ CSV_OPTIONS = {
 }
 
 
+# On read, no text stands for NULL: only an empty unquoted field is NULL, and a
+# quoted empty field stays an empty string.  (With the default null text ""
+# both would read as NULL.)
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": None}
+
+
 def read_order_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """All-text order lines from CSV files with a header line.
 
@@ -34,7 +40,7 @@ def read_order_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     """
     return (
         spark.read.schema(RAW_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("multiLine", str(multiline).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordercraft.operators.cleaning import parse_order_lines
 from ordercraft.operators.validation import validate
 from ordercraft.schema import ORDER_LINE_COLUMNS, RAW_SCHEMA
-from ordercraft.sources.csv import CSV_OPTIONS
+from ordercraft.sources.csv import READ_OPTIONS
 
 FEED_KEYS = ("feed_file", "arrived_at")
 TWO_MINUTES = "2 minutes"
@@ -52,7 +52,7 @@ def read_feed_stream(
     root_path = urlparse(landing_root).path.rstrip("/") + "/"
     stream = (
         spark.readStream.schema(RAW_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
