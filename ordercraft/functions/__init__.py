@@ -13,6 +13,7 @@ from ordercraft.functions.parsing import (
 from ordercraft.functions.measures import (
     first_by,
     month_key,
+    money_partial,
     money_sum,
     nan_to_null,
     null_last_key,
@@ -31,6 +32,7 @@ __all__ = [
     "parse_ship_date",
     "parse_whole_number",
     "month_key",
+    "money_partial",
     "money_sum",
     "nan_to_null",
     "null_last_key",

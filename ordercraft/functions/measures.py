@@ -30,6 +30,11 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(nan_to_null(c).try_cast(SUM_TYPE)).cast("double")
 
 
+def money_partial(c: Column | str) -> Column:
+    """Exact decimal sum of a double measure, kept as decimal for a later merge."""
+    return F.sum(nan_to_null(c).try_cast(SUM_TYPE))
+
+
 def zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 

@@ -37,16 +37,31 @@ ROOT = Path(__file__).parent
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are cores.
+
+    A small table stored as one Parquet row group scans in a single task, and
+    every narrow step after it (parsing, scoring, partial aggregation) would
+    run on one core.  A large table already has more splits than cores and
+    passes through unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "raw_order_lines")
+    """Raw text lines; parsing is CPU heavy, so a small scan is spread first."""
+    return spread(table(spark, folder, "raw_order_lines"))
 
 
-def warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "warehouse_lines")
+def warehouse(spark: SparkSession, folder: str, heavy: bool = False) -> DataFrame:
+    """Typed warehouse lines; ``heavy`` spreads a small scan for CPU-heavy jobs."""
+    lines = table(spark, folder, "warehouse_lines")
+    return spread(lines) if heavy else lines
 
 
 def reference_sql(name: str) -> str:
@@ -234,7 +249,7 @@ def view_kpis(spark, folder):
 
 
 def view_top_products(spark, folder, k: int = 10):
-    return views.view_top_products(table(spark, folder, "dashboard_views"), warehouse(spark, folder), k)
+    return views.view_top_products(table(spark, folder, "dashboard_views"), warehouse(spark, folder, heavy=True), k)
 
 
 def view_margin_by_region(spark, folder):
@@ -243,8 +258,8 @@ def view_margin_by_region(spark, folder):
 
 # Model ----------------------------------------------------------------------------------
 
-def complete_rows(spark, folder):
-    return drop_incomplete(warehouse(spark, folder))
+def complete_rows(spark, folder, heavy: bool = False):
+    return drop_incomplete(warehouse(spark, folder, heavy))
 
 
 def profit_model_fit(spark, folder):
@@ -266,7 +281,7 @@ def isolation_forest_fit(spark, folder):
 
 
 def anomaly_labels(spark, folder):
-    return IsolationForest().label(complete_rows(spark, folder))
+    return IsolationForest().label(complete_rows(spark, folder, heavy=True))
 
 
 def anomaly_count(spark, folder):
@@ -306,12 +321,12 @@ def sink_rejected(spark, folder, store: TableStore | None = None):
 
 def profit_prediction_job(spark, folder, store: TableStore | None = None):
     """Run the model job on the warehouse table; returns sales_with_predictions."""
-    return run_profit_model(spark, warehouse(spark, folder), _store(spark, store)).predictions
+    return run_profit_model(spark, warehouse(spark, folder, heavy=True), _store(spark, store)).predictions
 
 
 def sink_predictions(spark, folder, store: TableStore | None = None):
     store = _store(spark, store)
-    run_profit_model(spark, warehouse(spark, folder), store)
+    run_profit_model(spark, warehouse(spark, folder, heavy=True), store)
     return store.read(spark, PREDICTIONS_TABLE)
 
 

@@ -20,12 +20,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.quantiles import nearest_rank_percentile
 from ordercraft.schema import FEATURES
+from ordercraft.sources.scratch import run_folder
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = (
@@ -189,21 +189,30 @@ class IsolationForest:
         table = nodes.toPandas()
         return IsolationForestModel(self.features, psi, self.n_trees, table)
 
-    def label(self, complete: DataFrame, model: IsolationForestModel | None = None, name: str = "anomaly") -> DataFrame:
-        """``complete`` with ``name`` = -1 for anomalies and 1 for the rest."""
+    def label(
+        self,
+        complete: DataFrame,
+        model: IsolationForestModel | None = None,
+        name: str = "anomaly",
+        staging: str | None = None,
+    ) -> DataFrame:
+        """``complete`` with ``name`` = -1 for anomalies and 1 for the rest.
+
+        Rows are scored once and written with their score to ``staging`` (by
+        default a fresh folder under the checkpoint root); the cut-off passes
+        read only the score column of that table, and the labels compare
+        against it, so the forest never runs twice over a row.
+        """
         model = model or self.fit(complete)
         if model.sample_size == 0:
             return complete.withColumn(name, F.lit(1).cast("int"))
         spark = complete.sparkSession
-        score = model.score_column(spark)
-        scores = complete.select(score.alias("s")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cut = nearest_rank_percentile(scores, "s", 1.0 - self.contamination)
-        finally:
-            scores.unpersist()
-        return complete.withColumn(
-            name, F.when(score > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")
-        )
+        staging = staging or run_folder(spark, "isolation-scores")
+        complete.withColumn("_score", model.score_column(spark)).write.mode("overwrite").parquet(staging)
+        scored = spark.read.parquet(staging)
+        cut = nearest_rank_percentile(scored, "_score", 1.0 - self.contamination)
+        flag = F.when(F.col("_score") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")
+        return scored.withColumn(name, flag).drop("_score")
 
 
 NODE_SCHEMA_COLUMNS = [part.strip().split(" ")[0] for part in NODE_SCHEMA.split(",")]

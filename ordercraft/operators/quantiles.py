@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 65536
 
 
 def _bucket(x: Column, lo: float, hi: float, buckets: int) -> Column:
@@ -28,11 +28,19 @@ def _bucket(x: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def value_at_rank(df: DataFrame, column: str, rank: int, buckets: int = DEFAULT_BUCKETS) -> float:
-    """The ``rank``-th smallest non-NULL value (0-based) of ``column``."""
+def value_at_rank(df: DataFrame, column: str, rank, buckets: int = DEFAULT_BUCKETS) -> float | None:
+    """The ``rank``-th smallest non-NULL value (0-based) of ``column``.
+
+    ``rank`` may be a function of the value count, resolved after the first
+    pass; None when there is no value.
+    """
     x = F.col(column)
     rows = df.select(x.alias("x")).filter(F.col("x").isNotNull())
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    if stats["n"] == 0:
+        return None
+    if callable(rank):
+        rank = rank(stats["n"])
     if rank < 0 or rank >= stats["n"]:
         raise ValueError(f"rank {rank} outside 0..{stats['n'] - 1}")
     lo, hi = stats["lo"], stats["hi"]
@@ -90,8 +98,5 @@ def nearest_rank_percentile(df: DataFrame, column: str, q: float, buckets: int =
     """
     if not 0.0 < q <= 1.0:
         raise ValueError("q must lie in (0, 1]")
-    n = df.filter(F.col(column).isNotNull()).count()
-    if n == 0:
-        return None
-    rank = math.ceil(Fraction(q).limit_denominator(10**9) * n) - 1
-    return value_at_rank(df, column, max(rank, 0), buckets)
+    share = Fraction(q).limit_denominator(10**9)
+    return value_at_rank(df, column, lambda n: max(math.ceil(share * n) - 1, 0), buckets)

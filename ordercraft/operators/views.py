@@ -1,24 +1,30 @@
 """Dashboard figures for every saved dashboard view in one job.
 
 A view filters on up to four dimensions (category, region, segment, order
-month).  Rather than pairing each view with the order lines it matches, which
-would grow as views x lines, the lines are aggregated once per *filter
-pattern* in use (which dimensions are set) with ``GROUPING SETS``.  Each view
-then joins its pattern's aggregate on the dimension values it sets; an
-unset dimension is aggregated away, so it matches as NULL <=> NULL.  The
-aggregates are as small as the number of distinct dimension combinations, and
-exact distinct counts stay exact because every view reads one group.
+month).  Pairing each view with the order lines it matches would grow as
+views x lines, so the work runs in three steps instead:
+
+1. the lines are aggregated once to *cells*: one row per combination of the
+   four dimensions (plus the product or customer a figure needs), with
+   partial sums, counts and first-row keys, so the next step never touches
+   order lines;
+2. the cells are rolled up with ``GROUPING SETS``, one set per *filter
+   pattern* in use (which dimensions a view sets), merging the partials;
+3. each view joins its pattern's rows on the values it sets; an unset
+   dimension is aggregated away and matches as NULL <=> NULL.
+
+Every step is a decomposable aggregate or an equi-join on small inputs, and
+distinct counts stay exact because each view reads exactly one group.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from ordercraft.functions import month_key, ratio_or_zero
+from ordercraft.functions import month_key, money_partial, null_last_key, ratio_or_zero
 from ordercraft.operators import reports
 
 DIMENSIONS = ("category", "region", "segment", "month")
@@ -28,15 +34,18 @@ def _key(dimension: str) -> str:
     return f"_d_{dimension}"
 
 
+def _bits(present) -> Column:
+    return reduce(
+        lambda a, b: a + b,
+        [F.when(present(d), F.lit(1 << i)).otherwise(F.lit(0)) for i, d in enumerate(DIMENSIONS)],
+    )
+
+
 def normalise_views(views: DataFrame) -> DataFrame:
     """view_id, the four choices with empty text as NULL, and the pattern bitmask."""
     chosen = [F.when(F.col(d) != F.lit(""), F.col(d)).alias(_key(d)) for d in DIMENSIONS]
     out = views.select("view_id", *chosen)
-    mask = reduce(
-        lambda a, b: a + b,
-        [F.when(F.col(_key(d)).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, d in enumerate(DIMENSIONS)],
-    )
-    return out.withColumn("_pattern", mask)
+    return out.withColumn("_pattern", _bits(lambda d: F.col(_key(d)).isNotNull()))
 
 
 def _patterns_in_use(norm: DataFrame) -> list[int]:
@@ -44,23 +53,24 @@ def _patterns_in_use(norm: DataFrame) -> list[int]:
     return sorted(r[0] for r in norm.select("_pattern").distinct().collect())
 
 
-def _grouped(lines: DataFrame, patterns: list[int], extra_keys: tuple[str, ...], aggs: list[Column]) -> DataFrame:
-    keyed = lines.withColumns(
-        {_key(d): (month_key("order_date") if d == "month" else F.col(d)) for d in DIMENSIONS}
-    )
+def _cells(lines: DataFrame, extra_keys: dict[str, Column], partials: list[Column]) -> DataFrame:
+    """Lines aggregated to one row per dimension combination and extra key."""
+    keys = {_key(d): (month_key("order_date") if d == "month" else F.col(d)) for d in DIMENSIONS}
+    keys.update(extra_keys)
+    return lines.groupBy(*[v.alias(k) for k, v in keys.items()]).agg(*partials)
+
+
+def _rolled(cells: DataFrame, patterns: list[int], extra_keys: tuple[str, ...], merges: list[Column]) -> DataFrame:
     sets = [
         [F.col(_key(d)) for i, d in enumerate(DIMENSIONS) if p & (1 << i)] + [F.col(k) for k in extra_keys]
         for p in patterns
     ]
     cols = [F.col(_key(d)) for d in DIMENSIONS] + [F.col(k) for k in extra_keys]
-    grouped = keyed.groupingSets(sets, *cols).agg(
-        *aggs, *[F.grouping(_key(d)).alias(f"_g_{d}") for d in DIMENSIONS]
+    grouped = cells.groupingSets(sets, *cols).agg(
+        *merges, *[F.grouping(_key(d)).alias(f"_g_{d}") for d in DIMENSIONS]
     )
-    mask = reduce(
-        lambda a, b: a + b,
-        [F.when(F.col(f"_g_{d}") == 0, F.lit(1 << i)).otherwise(F.lit(0)) for i, d in enumerate(DIMENSIONS)],
-    )
-    return grouped.withColumn("_pattern", mask).drop(*[f"_g_{d}" for d in DIMENSIONS])
+    pattern = _bits(lambda d: F.col(f"_g_{d}") == 0)
+    return grouped.withColumn("_pattern", pattern).drop(*[f"_g_{d}" for d in DIMENSIONS])
 
 
 def _match(norm: DataFrame, grouped: DataFrame, how: str) -> DataFrame:
@@ -71,6 +81,10 @@ def _match(norm: DataFrame, grouped: DataFrame, how: str) -> DataFrame:
     return v.join(g, cond, how)
 
 
+def _money(c: str) -> Column:
+    return F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+
+
 def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
     """Headline figures per view; a view matching nothing gets five zeros."""
     norm = normalise_views(views)
@@ -80,14 +94,31 @@ def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
             [], "view_id bigint, total_sales double, total_profit double, total_orders bigint, "
             "avg_order_value double, unique_customers bigint"
         )
-    grouped = _grouped(lines, patterns, (), reports.kpi_columns())
-    joined = _match(norm, grouped, "left")
+    cells = _cells(
+        lines,
+        {"_customer": F.col("customer_id")},
+        [money_partial("sales").alias("_s"), money_partial("profit").alias("_p"), F.count(F.lit(1)).alias("_n")],
+    )
+    rolled = _rolled(
+        cells,
+        patterns,
+        (),
+        [
+            _money("_s").alias("total_sales"),
+            _money("_p").alias("total_profit"),
+            F.sum("_n").alias("total_orders"),
+            F.count_distinct("_customer").alias("unique_customers"),
+        ],
+    )
+    joined = _match(norm, rolled, "left")
+    orders = F.coalesce(F.col("g.total_orders"), F.lit(0)).cast("bigint")
+    sales = F.coalesce(F.col("g.total_sales"), F.lit(0.0))
     return joined.select(
         F.col("v.view_id").alias("view_id"),
-        F.coalesce(F.col("g.total_sales"), F.lit(0.0)).alias("total_sales"),
+        sales.alias("total_sales"),
         F.coalesce(F.col("g.total_profit"), F.lit(0.0)).alias("total_profit"),
-        F.coalesce(F.col("g.total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.col("g.avg_order_value"), F.lit(0.0)).alias("avg_order_value"),
+        orders.alias("total_orders"),
+        ratio_or_zero(sales, orders).alias("avg_order_value"),
         F.coalesce(F.col("g.unique_customers"), F.lit(0)).cast("bigint").alias("unique_customers"),
     )
 
@@ -100,14 +131,16 @@ def view_margin_by_region(views: DataFrame, lines: DataFrame) -> DataFrame:
         return views.sparkSession.createDataFrame(
             [], "view_id bigint, region string, sales double, profit double, margin_pct double"
         )
-    lines_r = lines.withColumn("_region", F.col("region"))
-    grouped = _grouped(lines_r, patterns, ("_region",), reports.margin_columns())
-    return _match(norm, grouped, "inner").select(
+    cells = _cells(
+        lines, {"_region": F.col("region")}, [money_partial("sales").alias("_s"), money_partial("profit").alias("_p")]
+    )
+    rolled = _rolled(cells, patterns, ("_region",), [_money("_s").alias("sales"), _money("_p").alias("profit")])
+    return _match(norm, rolled, "inner").select(
         F.col("v.view_id").alias("view_id"),
         F.col("g._region").alias("region"),
         F.col("g.sales").alias("sales"),
         F.col("g.profit").alias("profit"),
-        F.col("g.margin_pct").alias("margin_pct"),
+        ratio_or_zero(F.col("g.profit"), F.col("g.sales"), 100.0).alias("margin_pct"),
     )
 
 
@@ -124,9 +157,29 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
             [], "view_id bigint, rank int, product_name string, category string, sales double, "
             "profit double, rows bigint, margin_pct double"
         )
-    lines_p = lines.withColumn("_product", F.col("product_name"))
-    grouped = _grouped(lines_p, patterns, ("_product",), reports.product_columns())
-    per_view = _match(norm, grouped, "inner").select(
+    first = F.struct(null_last_key("row_id", "category").alias("k"), F.col("category").alias("v"))
+    cells = _cells(
+        lines,
+        {"_product": F.col("product_name")},
+        [
+            F.min(first).alias("_first"),
+            money_partial("sales").alias("_s"),
+            money_partial("profit").alias("_p"),
+            F.count(F.lit(1)).alias("_n"),
+        ],
+    )
+    rolled = _rolled(
+        cells,
+        patterns,
+        ("_product",),
+        [
+            F.min("_first")["v"].alias("category"),
+            _money("_s").alias("sales"),
+            _money("_p").alias("profit"),
+            F.sum("_n").alias("rows"),
+        ],
+    )
+    per_view = _match(norm, rolled, "inner").select(
         F.col("v.view_id").alias("view_id"),
         F.col("g._product").alias("product_name"),
         F.col("g.category").alias("category"),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.cleaning import parse_order_lines
-from ordercraft.operators.quality import quality_rates, rejection_breakdown
 from ordercraft.operators.validation import validate
 from ordercraft.schema import ACCEPTED_TABLE, ORDER_LINE_COLUMNS, REJECTED_TABLE
 from ordercraft.sources.scratch import run_folder
@@ -73,9 +72,11 @@ def run_sales_load(
     rejected = staged.filter(F.col("is_rejected")).select(*ORDER_LINE_COLUMNS, "rejection_reasons")
     store.write(rejected, REJECTED_TABLE)
 
-    rates = quality_rates(staged).first()
-    breakdown = [
-        (r["rejection_reasons"], r["rows"])
-        for r in rejection_breakdown(staged).orderBy(F.col("rows").desc(), "rejection_reasons").collect()
-    ]
-    return LoadResult(staged, rates["input_rows"], rates["accepted_rows"], rates["rejected_rows"], breakdown)
+    # One small aggregate gives every report figure: rows per reason string,
+    # the empty string standing for accepted rows.
+    per_reason = staged.groupBy("rejection_reasons").agg(F.count(F.lit(1)).alias("rows")).collect()
+    counts = {r["rejection_reasons"]: r["rows"] for r in per_reason}
+    accepted_rows = counts.pop("", 0)
+    breakdown = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    rejected_rows = sum(counts.values())
+    return LoadResult(staged, accepted_rows + rejected_rows, accepted_rows, rejected_rows, breakdown)

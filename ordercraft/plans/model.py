@@ -69,8 +69,7 @@ def run_profit_model(
     complete = drop_incomplete(lines, (*features, TARGET))
     model = forest.fit(complete)
     staging = staging or run_folder(spark, "profit-model")
-    forest.label(complete, model).write.mode("overwrite").parquet(staging)
-    labelled = spark.read.parquet(staging)
+    labelled = forest.label(complete, model, staging=staging)
 
     counts = labelled.agg(
         F.count(F.lit(1)).alias("complete"), F.count_if(F.col("anomaly") == -1).alias("anomalies")
