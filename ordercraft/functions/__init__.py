@@ -10,6 +10,7 @@ from ordercraft.functions.parsing import (
     parse_ship_date,
     parse_whole_number,
 )
+from ordercraft.functions.display import format_money, format_percent
 from ordercraft.functions.measures import (
     first_by,
     month_key,
@@ -22,6 +23,8 @@ from ordercraft.functions.measures import (
 )
 
 __all__ = [
+    "format_money",
+    "format_percent",
     "first_by",
     "clean_discount",
     "clean_money",

@@ -21,20 +21,28 @@ from ordercraft.operators.ranking import top_k
 NO_FILTER = DashboardFilter()
 
 
-def kpi_columns() -> list[Column]:
+def kpi_columns(count_orders_by: str | None = None) -> list[Column]:
+    """Headline figures; ``total_orders`` counts lines unless an order key is named."""
     total_sales = zero_if_null(money_sum("sales"))
+    orders = F.count(F.lit(1)) if count_orders_by is None else F.count_distinct(count_orders_by)
     return [
         total_sales.alias("total_sales"),
         zero_if_null(money_sum("profit")).alias("total_profit"),
-        F.count(F.lit(1)).alias("total_orders"),
-        ratio_or_zero(total_sales, F.count(F.lit(1))).alias("avg_order_value"),
+        orders.alias("total_orders"),
+        ratio_or_zero(total_sales, orders).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     ]
 
 
-def kpi_summary(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> DataFrame:
-    """Total sales and profit, line count, average line value and distinct customers."""
-    return filt.apply(lines).agg(*kpi_columns())
+def kpi_summary(
+    lines: DataFrame, filt: DashboardFilter = NO_FILTER, count_orders_by: str | None = None
+) -> DataFrame:
+    """Total sales and profit, line count, average line value and distinct customers.
+
+    As on the dashboard, "orders" are order lines; ``count_orders_by="order_id"``
+    counts distinct orders instead (and the average becomes per order).
+    """
+    return filt.apply(lines).agg(*kpi_columns(count_orders_by))
 
 
 def sales_by_category(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> DataFrame:

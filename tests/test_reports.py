@@ -120,3 +120,21 @@ def test_value_frequencies_sum_to_one(spark, sf_small):
     assert {r.column_name for r in sums} == {"product_id", "customer_id"}
     assert all(r.s == pytest.approx(1.0) for r in sums)
     assert reports.value_frequencies(raw.drop("product_id", "customer_id")).count() == 0
+
+
+def test_kpis_by_distinct_order(spark):
+    lines = _lines(spark, [
+        {"order_id": "O1", "customer_id": "C", "sales": 10.0},
+        {"order_id": "O1", "customer_id": "C", "sales": 20.0},
+        {"order_id": "O2", "customer_id": "C", "sales": 30.0},
+    ])
+    k = reports.kpi_summary(lines, count_orders_by="order_id").first()
+    assert k.total_orders == 2 and k.avg_order_value == 30.0
+
+
+def test_display_formats(spark):
+    from ordercraft.functions import format_money, format_percent
+
+    df = spark.createDataFrame([(1234.5,), (-3.0,), (0.005,), (None,)], "x double")
+    got = [tuple(r) for r in df.select(format_money("x"), format_percent("x")).collect()]
+    assert got == [("$1,234.50", "1,234.5%"), ("-$3.00", "-3.0%"), ("$0.01", "0.0%"), (None, None)]
