@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.cleaning import parse_order_lines
+from ordercraft.operators.quality import rejection_breakdown, sort_report
 from ordercraft.operators.validation import validate
 from ordercraft.schema import ACCEPTED_TABLE, ORDER_LINE_COLUMNS, REJECTED_TABLE
 from ordercraft.sources.scratch import run_folder
@@ -25,22 +26,30 @@ VALIDATED_COLUMNS = (*ORDER_LINE_COLUMNS, "rejection_reasons", "is_rejected")
 
 @dataclass
 class LoadResult:
-    """What a load produced: the staged validated rows and the report figures."""
+    """What a load produced: the staged validated rows and the report figures.
+
+    ``breakdown`` stays a DataFrame (position, reason, rows): free-text
+    segments make the number of distinct reasons unbounded, so it is only
+    collected when a caller asks for report lines.
+    """
 
     validated: DataFrame
     input_rows: int
     accepted_rows: int
     rejected_rows: int
-    breakdown: list[tuple[str, int]]
+    breakdown: DataFrame
 
-    def report_lines(self) -> list[str]:
+    def report_lines(self, max_reasons: int | None = None) -> list[str]:
         share = (lambda n: f"{100.0 * n / self.input_rows:.2f}%") if self.input_rows else (lambda n: "n/a")
         lines = [
             f"input rows: {self.input_rows}",
             f"accepted rows: {self.accepted_rows} ({share(self.accepted_rows)})",
             f"rejected rows: {self.rejected_rows} ({share(self.rejected_rows)})",
         ]
-        lines += [f"  {reason}: {rows}" for reason, rows in self.breakdown]
+        reasons = self.breakdown.orderBy("position")
+        if max_reasons is not None:
+            reasons = reasons.limit(max_reasons)
+        lines += [f"  {r['rejection_reasons']}: {r['rows']}" for r in reasons.collect()]
         return lines
 
 
@@ -72,11 +81,10 @@ def run_sales_load(
     rejected = staged.filter(F.col("is_rejected")).select(*ORDER_LINE_COLUMNS, "rejection_reasons")
     store.write(rejected, REJECTED_TABLE)
 
-    # One small aggregate gives every report figure: rows per reason string,
-    # the empty string standing for accepted rows.
-    per_reason = staged.groupBy("rejection_reasons").agg(F.count(F.lit(1)).alias("rows")).collect()
-    counts = {r["rejection_reasons"]: r["rows"] for r in per_reason}
-    accepted_rows = counts.pop("", 0)
-    breakdown = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
-    rejected_rows = sum(counts.values())
-    return LoadResult(staged, accepted_rows + rejected_rows, accepted_rows, rejected_rows, breakdown)
+    # The counts come from the partition column alone; the breakdown stays lazy.
+    counts = staged.agg(
+        F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if(F.col("is_rejected")).alias("rejected")
+    ).first()
+    breakdown = sort_report(rejection_breakdown(staged))
+    accepted, rejected = counts["accepted"], counts["rejected"]
+    return LoadResult(staged, accepted + rejected, accepted, rejected, breakdown)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,13 +44,17 @@ def ingest_batch(sinks: FeedSinks, **parse_options):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, deliveries = counted_rows(batch, sinks.ledger, batch_id)
-        checked = validated_feed(rows, **parse_options)
-        accepted = checked.filter(~F.col("is_rejected")).select(*FEED_KEYS, *ORDER_LINE_COLUMNS)
-        rejected = checked.filter(F.col("is_rejected")).select(
-            *FEED_KEYS, *ORDER_LINE_COLUMNS, "rejection_reasons"
-        )
-        accepted.write.mode("overwrite").parquet(f"{sinks.accepted}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{sinks.rejected}/batch_id={batch_id}")
+        # Both sinks read the same parsed rows: keep them for the two writes.
+        checked = validated_feed(rows, **parse_options).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted = checked.filter(~F.col("is_rejected")).select(*FEED_KEYS, *ORDER_LINE_COLUMNS)
+            rejected = checked.filter(F.col("is_rejected")).select(
+                *FEED_KEYS, *ORDER_LINE_COLUMNS, "rejection_reasons"
+            )
+            accepted.write.mode("overwrite").parquet(f"{sinks.accepted}/batch_id={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{sinks.rejected}/batch_id={batch_id}")
+        finally:
+            checked.unpersist()
         sinks.ledger.record(deliveries, batch_id)
 
     return handle

@@ -1,12 +1,15 @@
 """Running figures over the feed, current after every trigger.
 
 Each figure keeps a small state table (one row per group: reason string,
-region, month, or a single total) as versioned snapshots beside its sink.
-A micro-batch aggregates only its own counted rows, merges them into the
-previous snapshot and writes the next version under its batch id; money stays
-in exact decimal sums so merging never drifts.  A replayed batch recomputes
-the same version from the same predecessor, so it changes nothing, and a
-restart continues from the last committed version.
+region, month, or a single total) beside its sink.  A micro-batch aggregates
+only its own counted rows, merges them into the previous state and writes the
+new state; money stays in exact decimal sums so merging never drifts.
+
+States alternate between two slots (batch id modulo 2): batch N reads the
+slot of N - 1 and overwrites the other, so a replayed batch recomputes the
+same state from the same predecessor and changes nothing, a restart continues
+from the last committed state, and storage stays two small tables however long
+the stream runs.  A one-row pointer, written last, names the committed batch.
 """
 
 from __future__ import annotations
@@ -112,17 +115,27 @@ KPI_TOTALS = RunningFigure(
 class FigureSink:
     root: str
 
+    def slot(self, batch_id: int) -> str:
+        return f"{self.root}/state/slot={batch_id % 2}"
+
     @property
-    def snapshots(self) -> str:
-        return f"{self.root}/snapshots"
+    def pointer(self) -> str:
+        return f"{self.root}/committed"
 
     @property
     def ledger(self) -> DeliveryLedger:
         return DeliveryLedger(f"{self.root}/deliveries")
 
-    def version(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The state written by ``batch_id``, None before the first batch."""
+        try:
+            return spark.read.parquet(self.slot(batch_id)).drop("version")
+        except AnalysisException:
+            return None
+
+    def committed(self, spark: SparkSession) -> int | None:
         try:
-            return spark.read.parquet(f"{self.snapshots}/version={batch_id}")
+            return spark.read.parquet(self.pointer).first()["batch_id"]
         except AnalysisException:
             return None
 
@@ -134,10 +147,11 @@ def figure_batch(figure: RunningFigure, sink: FigureSink, **parse_options):
         spark = batch.sparkSession
         rows, deliveries = counted_rows(batch, sink.ledger, batch_id)
         delta = figure.batch_state(validated_feed(rows, **parse_options))
-        previous = sink.version(spark, batch_id - 1) if batch_id > 0 else None
+        previous = sink.state(spark, batch_id - 1) if batch_id > 0 else None
         merged = figure.merge(previous, delta)
-        merged.write.mode("overwrite").parquet(f"{sink.snapshots}/version={batch_id}")
+        merged.write.mode("overwrite").parquet(sink.slot(batch_id))
         sink.ledger.record(deliveries, batch_id)
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(sink.pointer)
 
     return handle
 
@@ -156,8 +170,8 @@ def start_figure(
 
 
 def current_figure(spark: SparkSession, figure: RunningFigure, sink: FigureSink) -> DataFrame:
-    """The latest committed snapshot, with the figure's derived columns."""
-    snapshots = spark.read.parquet(sink.snapshots)
-    latest = snapshots.agg(F.max("version")).first()[0]
-    state = snapshots.filter(F.col("version") == F.lit(latest)).drop("version")
-    return figure.present(state)
+    """The latest committed state, with the figure's derived columns."""
+    committed = sink.committed(spark)
+    if committed is None:
+        raise RuntimeError(f"no batch of {figure.name} has been committed under {sink.root}")
+    return figure.present(sink.state(spark, committed))

@@ -20,9 +20,10 @@ def test_load_writes_both_tables_and_replaces_rejects(spark, sf_small, workdir):
     assert store.read(spark, ACCEPTED_TABLE).count() == result.accepted_rows
     rejected = store.read(spark, REJECTED_TABLE)
     assert rejected.count() == result.rejected_rows > 0
-    assert sum(n for _, n in result.breakdown) == result.rejected_rows
+    assert result.breakdown.agg(F.sum("rows")).first()[0] == result.rejected_rows
     assert "rejection_reasons" in rejected.columns and "is_rejected" not in rejected.columns
-    assert len(result.report_lines()) == 3 + len(result.breakdown)
+    assert len(result.report_lines()) == 3 + result.breakdown.count()
+    assert len(result.report_lines(max_reasons=2)) == 5
     clean = raw.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     clean = clean.filter(F.col("order_date").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"))
     clean = clean.filter(F.col("segment").isNull() | F.col("segment").isin("Consumer", "Corporate", "Home Office"))

@@ -114,7 +114,7 @@ def test_running_figures_equal_batch(spark, workdir, figure):
     # replaying the last batch rewrites the same version
     handle = running.figure_batch(figure, sink)
     before = sorted(running.current_figure(spark, figure, sink).collect())
-    last = spark.read.parquet(sink.snapshots).agg(F.max("version")).first()[0]
+    last = sink.committed(spark)
     replay = _static_batch(spark, SECOND)
     handle(replay, last)
     assert sorted(running.current_figure(spark, figure, sink).collect()) == before
