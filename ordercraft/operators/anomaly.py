@@ -124,13 +124,16 @@ class IsolationForestModel:
         def isolation_score(*cols: pd.Series) -> pd.Series:
             model = shared.value
             x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-            rows = np.arange(len(x))[:, None]
+            flat = x.ravel()
+            row_base = (np.arange(len(x)) * x.shape[1])[:, None]
             idx = np.broadcast_to(model["roots"], (len(x), len(model["roots"]))).copy()
+            # A leaf's children are the leaf itself, so rows that reached a
+            # leaf stay there while the others descend one level per step.
             for _ in range(model["steps"]):
-                value = x[rows, model["feature"][idx]]
-                nxt = np.where(value < model["threshold"][idx], model["left"][idx], model["right"][idx])
-                idx = np.where(model["leaf"][idx], idx, nxt)
-            mean_path = model["path"][idx].mean(axis=1)
+                value = np.take(flat, row_base + np.take(model["feature"], idx))
+                go_left = value < np.take(model["threshold"], idx)
+                idx = np.where(go_left, np.take(model["left"], idx), np.take(model["right"], idx))
+            mean_path = np.take(model["path"], idx).mean(axis=1)
             norm = model["norm"] if model["norm"] > 0 else 1.0
             return pd.Series(np.power(2.0, -mean_path / norm))
 
