@@ -6,6 +6,7 @@ from ordercraft.functions.parsing import (
     clean_profit,
     clean_quantity,
     parse_decimal,
+    parse_iso_date,
     parse_order_date,
     parse_ship_date,
     parse_whole_number,
@@ -31,6 +32,7 @@ __all__ = [
     "clean_profit",
     "clean_quantity",
     "parse_decimal",
+    "parse_iso_date",
     "parse_order_date",
     "parse_ship_date",
     "parse_whole_number",

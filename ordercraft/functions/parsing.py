@@ -21,6 +21,8 @@ WHOLE_NUMBER_PATTERN = "^" + _WS + "([+-]?[0-9]+)" + _WS + "$"
 PARENTHESISED_PATTERN = "^" + _WS + r"\(([^()]*)\)" + _WS + "$"
 # Order dates: month/day/four-digit year, one or two digits for month and day.
 ORDER_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# ISO dates as the order simulator writes them.
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 # Ship dates: day-month abbreviation-two-digit year.
 SHIP_DATE_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
 # English month abbreviations, January to December.
@@ -132,3 +134,16 @@ def parse_ship_date(c: Column | str) -> Column:
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     day = F.regexp_extract(col, SHIP_DATE_PATTERN, 1).cast("int")
     return F.when(col.rlike(SHIP_DATE_PATTERN) & (month > 0), _iso_date(year, month, day))
+
+
+def parse_iso_date(c: Column | str) -> Column:
+    """``yyyy-MM-dd`` text (exactly that shape) to a real date, else NULL."""
+    col = _col(c)
+    return F.when(
+        col.rlike(ISO_DATE_PATTERN),
+        _iso_date(
+            F.regexp_extract(col, ISO_DATE_PATTERN, 1).cast("int"),
+            F.regexp_extract(col, ISO_DATE_PATTERN, 2).cast("int"),
+            F.regexp_extract(col, ISO_DATE_PATTERN, 3).cast("int"),
+        ),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import anomaly as anomaly_ops
-from ordercraft.operators import quality, reports, views
+from ordercraft.operators import deliveries, quality, reports, views
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import coerce_features, drop_incomplete, parse_order_lines
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
@@ -338,3 +338,17 @@ def accepted_margin_by_region(spark, folder):
     """Profit margin by region over the raw lines that pass validation."""
     validated = validated_lines(raw_lines(spark, folder))
     return reports.margin_by_region(validated.filter(~F.col("is_rejected")))
+
+
+# Feed and profile checks ------------------------------------------------------------------
+
+def late_feed_rows(spark, folder, days: int = 7):
+    return deliveries.late_feed_rows(table(spark, folder, "feed_rows"), days)
+
+
+def rejections_by_feed_file(spark, folder):
+    return deliveries.rejections_by_feed_file(table(spark, folder, "feed_rows"))
+
+
+def buyers_without_profile(spark, folder):
+    return reports.buyers_without_profile(warehouse(spark, folder), table(spark, folder, "customer_profiles"))

@@ -240,6 +240,20 @@ def customer_table(lines: DataFrame, profiles: DataFrame, k: int = 10) -> DataFr
     )
 
 
+def buyers_without_profile(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Customers who bought but have no profile row (IDs compared exactly).
+
+    Both sides are reduced to one row per customer before the anti-join, so
+    the join moves customers, not order lines.
+    """
+    buyers = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        zero_if_null(money_sum("sales")).alias("total_revenue"),
+    )
+    known = profiles.select("customer_id").distinct()
+    return buyers.join(known, "customer_id", "left_anti")
+
+
 CHOICE_COLUMNS = ("category", "region", "segment", "ship_mode", "country_region", "sub_category")
 
 
