@@ -153,6 +153,7 @@ class IsolationForest:
     contamination: float = 0.05
     seed: int = 42
     pool_factor: int = 2
+    candidate_factor: float = 4.0
 
     def fit(self, complete: DataFrame) -> IsolationForestModel:
         """Grow the forest from rows whose features are all present."""
@@ -167,13 +168,23 @@ class IsolationForest:
         pool_share = min(1.0, self.pool_factor * self.n_trees * psi / n)
         pool = x.filter(_uniform_hash(F.lit(self.seed), *xcols) < F.lit(pool_share))
         pool_size = self.pool_factor * self.n_trees * psi if pool_share < 1.0 else n
-        # Each tree keeps its psi lowest-hash pool rows; a pre-filter at about
-        # four times psi per tree avoids moving n_trees copies of the pool.
-        keep_share = min(1.0, 4.0 * psi / pool_size)
+        depth_limit = max(0, math.ceil(math.log2(psi))) if psi > 1 else 0
+        # Each tree keeps its psi lowest-hash pool rows.  A pre-filter at about
+        # candidate_factor times psi per tree avoids moving n_trees copies of the pool; if
+        # any tree then holds fewer than psi rows (the root size says so), the
+        # forest is grown again from the whole pool, so the sample is exact.
+        keep_share = min(1.0, self.candidate_factor * psi / pool_size)
+        table = self._grow(pool, xcols, psi, depth_limit, keep_share)
+        roots = table[table["node"] == 0]
+        if keep_share < 1.0 and (len(roots) < self.n_trees or (roots["size"] < psi).any()):
+            table = self._grow(pool, xcols, psi, depth_limit, 1.0)
+        return IsolationForestModel(self.features, psi, self.n_trees, table)
+
+    def _grow(self, pool: DataFrame, xcols: list[Column], psi: int, depth_limit: int, keep_share: float) -> pd.DataFrame:
         trees = pool.select(*xcols, F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"))
         trees = trees.withColumn("h", _uniform_hash(F.lit(self.seed), F.col("tree"), *xcols))
-        trees = trees.filter(F.col("h") < F.lit(keep_share))
-        depth_limit = max(0, math.ceil(math.log2(psi))) if psi > 1 else 0
+        if keep_share < 1.0:
+            trees = trees.filter(F.col("h") < F.lit(keep_share))
         seed, n_dims = self.seed, len(self.features)
 
         def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -189,8 +200,7 @@ class IsolationForest:
 
         nodes = trees.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
         # Bounded by n_trees * (2 ** (depth_limit + 1) - 1) rows, whatever the data size.
-        table = nodes.toPandas()
-        return IsolationForestModel(self.features, psi, self.n_trees, table)
+        return nodes.toPandas()
 
     def label(
         self,

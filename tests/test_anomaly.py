@@ -72,3 +72,11 @@ def test_nearest_rank_percentile_bounds_the_share_above(spark):
         above = df.filter(F.col("x") > cut).count()
         assert above <= 0.05 * n
         assert df.filter(F.col("x") <= cut).count() >= 0.95 * n
+
+
+def test_every_tree_gets_a_full_sample(spark, sf_small):
+    complete = drop_incomplete(spark.read.parquet(f"{sf_small}/warehouse_lines.parquet"))
+    # A tiny candidate factor leaves trees short, which the fit must notice and redo.
+    for forest in (IsolationForest(), IsolationForest(candidate_factor=0.5)):
+        roots = forest.fit(complete).nodes.query("node == 0")
+        assert len(roots) == 100 and (roots["size"] == 256).all()
