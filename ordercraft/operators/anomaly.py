@@ -16,10 +16,12 @@ at the cut can only lower the share.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ from ordercraft.operators.quantiles import nearest_rank_percentile
 from ordercraft.schema import FEATURES
 from ordercraft.sources.scratch import run_folder
 
+# The tree-growing and scoring functions run in executor Python workers; they
+# travel by value, so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = (
     "tree int, node int, depth int, feature int, threshold double, "
