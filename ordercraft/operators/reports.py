@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions import first_by, money_sum, month_key, nan_to_null, ratio_or_zero, zero_if_null
-from ordercraft.operators.filters import DashboardFilter, filter_recent
+from ordercraft.operators.filters import DashboardFilter
 from ordercraft.operators.ranking import top_k
 
 NO_FILTER = DashboardFilter()
@@ -296,7 +296,6 @@ __all__ = [
     "customer_summary",
     "customer_table",
     "distinct_values",
-    "filter_recent",
     "health_check",
     "kpi_summary",
     "margin_by_region",
