@@ -9,7 +9,7 @@ views x lines, so the work runs in three steps instead:
    partial sums, counts and first-row keys, so the next step never touches
    order lines;
 2. the cells are rolled up with ``GROUPING SETS``, one set per *filter
-   pattern* in use (which dimensions a view sets), merging the partials;
+   pattern* (which dimensions a view sets), merging the partials;
 3. each view joins its pattern's rows on the values it sets; an unset
    dimension is aggregated away and matches as NULL <=> NULL.
 
@@ -48,9 +48,10 @@ def normalise_views(views: DataFrame) -> DataFrame:
     return out.withColumn("_pattern", _bits(lambda d: F.col(_key(d)).isNotNull()))
 
 
-def _patterns_in_use(norm: DataFrame) -> list[int]:
-    # At most 2^4 = 16 distinct values, whatever the number of views.
-    return sorted(r[0] for r in norm.select("_pattern").distinct().collect())
+# Every filter pattern: which of the four dimensions a view sets.  The cells
+# are already aggregated, so rolling them up for all 16 costs little and keeps
+# the plan free of a driver-side look at the views.
+ALL_PATTERNS = tuple(range(1 << len(DIMENSIONS)))
 
 
 def _cells(lines: DataFrame, extra_keys: dict[str, Column], partials: list[Column]) -> DataFrame:
@@ -88,12 +89,7 @@ def _money(c: str) -> Column:
 def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
     """Headline figures per view; a view matching nothing gets five zeros."""
     norm = normalise_views(views)
-    patterns = _patterns_in_use(norm)
-    if not patterns:
-        return views.sparkSession.createDataFrame(
-            [], "view_id bigint, total_sales double, total_profit double, total_orders bigint, "
-            "avg_order_value double, unique_customers bigint"
-        )
+    patterns = ALL_PATTERNS
     cells = _cells(
         lines,
         {"_customer": F.col("customer_id")},
@@ -126,11 +122,7 @@ def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
 def view_margin_by_region(views: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales, profit and margin per view and region present among its rows."""
     norm = normalise_views(views)
-    patterns = _patterns_in_use(norm)
-    if not patterns:
-        return views.sparkSession.createDataFrame(
-            [], "view_id bigint, region string, sales double, profit double, margin_pct double"
-        )
+    patterns = ALL_PATTERNS
     cells = _cells(
         lines, {"_region": F.col("region")}, [money_partial("sales").alias("_s"), money_partial("profit").alias("_p")]
     )
@@ -151,12 +143,7 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     the view's order lines.
     """
     norm = normalise_views(views)
-    patterns = _patterns_in_use(norm)
-    if not patterns:
-        return views.sparkSession.createDataFrame(
-            [], "view_id bigint, rank int, product_name string, category string, sales double, "
-            "profit double, rows bigint, margin_pct double"
-        )
+    patterns = ALL_PATTERNS
     first = F.struct(null_last_key("row_id", "category").alias("k"), F.col("category").alias("v"))
     cells = _cells(
         lines,
