@@ -9,6 +9,7 @@ from the raw files.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from ordercraft.sources.scratch import run_folder
 from ordercraft.sources.tables import TableStore
 
 VALIDATED_COLUMNS = (*ORDER_LINE_COLUMNS, "rejection_reasons", "is_rejected")
+# Reasons written to the job log; the full breakdown stays a DataFrame.
+LOGGED_REASONS = 50
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -87,4 +91,8 @@ def run_sales_load(
     ).first()
     breakdown = sort_report(rejection_breakdown(staged))
     accepted, rejected = counts["accepted"], counts["rejected"]
-    return LoadResult(staged, accepted + rejected, accepted, rejected, breakdown)
+    result = LoadResult(staged, accepted + rejected, accepted, rejected, breakdown)
+    if log.isEnabledFor(logging.INFO):
+        for line in result.report_lines(max_reasons=LOGGED_REASONS):
+            log.info(line)
+    return result

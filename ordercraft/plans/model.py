@@ -6,6 +6,7 @@ once; the fit, the predictions and the error all read the staged rows.
 
 from __future__ import annotations
 
+import logging
 import warnings
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from ordercraft.sources.scratch import run_folder
 from ordercraft.sources.tables import TableStore
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class ModelResult:
     predictions: DataFrame
@@ -79,6 +83,8 @@ def run_profit_model(
     out = predict(inliers, fit).withColumn("anomaly", F.col("anomaly").cast("int"))
     store.write(out.select(*lines.columns, "anomaly", "predicted_profit"), PREDICTIONS_TABLE)
     rmse = rmse_value(inliers, fit, TARGET)
+    log.info("anomalies: %d of %d complete rows", counts["anomalies"], counts["complete"])
+    log.info("train_rmse: %s", rmse)
     return ModelResult(
         predictions=store.read(spark, PREDICTIONS_TABLE),
         complete_rows=counts["complete"],
