@@ -58,7 +58,8 @@ def _cells(lines: DataFrame, extra_keys: dict[str, Column], partials: list[Colum
     """Lines aggregated to one row per dimension combination and extra key."""
     keys = {_key(d): (month_key("order_date") if d == "month" else F.col(d)) for d in DIMENSIONS}
     keys.update(extra_keys)
-    return lines.groupBy(*[v.alias(k) for k, v in keys.items()]).agg(*partials)
+    grouped = lines.groupBy(*[v.alias(k) for k, v in keys.items()])
+    return grouped.agg(*partials) if partials else grouped.agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _rolled(cells: DataFrame, patterns: list[int], extra_keys: tuple[str, ...], merges: list[Column]) -> DataFrame:
@@ -87,24 +88,31 @@ def _money(c: str) -> Column:
 
 
 def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
-    """Headline figures per view; a view matching nothing gets five zeros."""
+    """Headline figures per view; a view matching nothing gets five zeros.
+
+    Sums roll up from cells of the four dimensions alone; the distinct
+    customer count rolls up from (dimensions, customer) cells, which carry no
+    measures.  The two rolled tables meet on their group keys.
+    """
     norm = normalise_views(views)
     patterns = ALL_PATTERNS
-    cells = _cells(
-        lines,
-        {"_customer": F.col("customer_id")},
-        [money_partial("sales").alias("_s"), money_partial("profit").alias("_p"), F.count(F.lit(1)).alias("_n")],
+    sums = _rolled(
+        _cells(lines, {}, [money_partial("sales").alias("_s"), money_partial("profit").alias("_p"),
+                           F.count(F.lit(1)).alias("_n")]),
+        patterns,
+        (),
+        [_money("_s").alias("total_sales"), _money("_p").alias("total_profit"), F.sum("_n").alias("total_orders")],
     )
-    rolled = _rolled(
-        cells,
+    customers = _rolled(
+        _cells(lines, {"_customer": F.col("customer_id")}, []),
         patterns,
         (),
-        [
-            _money("_s").alias("total_sales"),
-            _money("_p").alias("total_profit"),
-            F.sum("_n").alias("total_orders"),
-            F.count_distinct("_customer").alias("unique_customers"),
-        ],
+        [F.count_distinct("_customer").alias("unique_customers")],
+    )
+    keys = ["_pattern", *[_key(d) for d in DIMENSIONS]]
+    cond = [sums[k].eqNullSafe(customers[k]) for k in keys]
+    rolled = sums.join(customers, cond, "inner").select(
+        *[sums[k] for k in keys], "total_sales", "total_profit", "total_orders", "unique_customers"
     )
     joined = _match(norm, rolled, "left")
     orders = F.coalesce(F.col("g.total_orders"), F.lit(0)).cast("bigint")
