@@ -61,7 +61,7 @@ def clean_profit(c: Column | str, parens: str = "strip") -> Column:
     """Profit money text to double.
 
     ``parens='strip'`` deletes parentheses and keeps the sign, so ``($12.50)``
-    reads as 12.5 (the historical load rule).  ``parens='negate'`` reads a
+    reads as 12.5 (the load's default rule).  ``parens='negate'`` reads a
     parenthesised amount as a loss, so ``($12.50)`` is -12.5.
     """
     if parens == "strip":

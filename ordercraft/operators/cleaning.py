@@ -38,7 +38,7 @@ def parse_order_lines(
     dates, ``sales``/``discount``/``profit`` double and ``quantity`` int; text
     columns stay exactly as given.  ``keep`` names extra input columns to carry
     along (for example feed file metadata).  Options select the loss and
-    discount conventions; the defaults reproduce the historical load rules.
+    discount conventions; the defaults are the load's standard rules.
     """
     parsed = {
         "row_id": parse_whole_number("row_id"),

@@ -34,7 +34,7 @@ def read_order_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     """All-text order lines from CSV files with a header line.
 
     Columns are taken by position under the 21 snake-case names, so a file
-    with the original ``Row ID, Order ID, ...`` headers reads the same way.
+    with the delivered file's ``Row ID, Order ID, ...`` headers reads the same way.
     ``multiline=True`` allows line breaks inside quoted fields, at the cost of
     reading each file in a single task.  A missing path raises.
     """

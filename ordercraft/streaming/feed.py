@@ -14,8 +14,8 @@ file whole to one micro-batch, oldest first.  Each micro-batch is handled in
   overwrite, and the ledger entry is written last, so a replayed batch
   rewrites the same content and changes nothing.
 
-No watermark is used: the reference point is arrival, and rows with old
-order dates are never dropped.
+No watermark is used: arrival orders the work, and rows with old order
+dates are never dropped.
 """
 
 from __future__ import annotations
