@@ -43,11 +43,14 @@ def read_feed_stream(
     landing_root: str,
     max_files_per_trigger: int = 1000,
     multiline: bool = False,
+    max_file_age: str = "3650d",
 ) -> DataFrame:
     """Streaming order lines (all text) with ``feed_file``, ``arrived_at`` and ``_source``.
 
     ``max_files_per_trigger`` bounds the deliveries of one micro-batch, which
-    also bounds the per-batch delivery list that is broadcast.
+    also bounds the per-batch delivery list that is broadcast.  The file
+    source remembers every path it has read for ``max_file_age`` (kept in its
+    checkpoint), so a file re-sent to the same path is not read again.
     """
     root_path = urlparse(landing_root).path.rstrip("/") + "/"
     stream = (
@@ -56,6 +59,7 @@ def read_feed_stream(
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("maxFileAge", max_file_age)
         .csv(landing_root)
     )
     path = F.col("_metadata.file_path")

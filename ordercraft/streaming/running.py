@@ -1,5 +1,11 @@
 """Running figures over the feed, current after every trigger.
 
+Two ways to keep a figure are offered.  ``start_native_figure`` is Spark's own
+streaming aggregation in complete mode: the state store holds one row per
+group and the file source never reads a path twice.  ``start_figure`` keeps
+the state itself in ``foreachBatch`` and also skips files whose name was
+counted before under any path, through a ledger of deliveries.
+
 Each figure keeps a small state table (one row per group: reason string,
 region, month, or a single total) beside its sink.  A micro-batch aggregates
 only its own counted rows, merges them into the previous state and writes the
@@ -24,7 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordercraft.functions import month_key, nan_to_null, ratio_or_zero
 from ordercraft.functions.measures import SUM_TYPE
-from ordercraft.streaming.feed import DeliveryLedger, counted_rows, read_feed_stream, start_stream, validated_feed
+from ordercraft.streaming.feed import (
+    TWO_MINUTES,
+    DeliveryLedger,
+    counted_rows,
+    read_feed_stream,
+    start_stream,
+    validated_feed,
+)
 
 
 @dataclass(frozen=True)
@@ -156,6 +169,49 @@ def figure_batch(figure: RunningFigure, sink: FigureSink, **parse_options):
     return handle
 
 
+def figure_stream(spark: SparkSession, figure: RunningFigure, landing_root: str, **parse_options) -> DataFrame:
+    """The figure's state as a native streaming aggregation over the feed.
+
+    Spark's state store keeps one row per group (checkpointed, restored on
+    restart); no watermark, so late order dates always count.  A re-sent file
+    lands on the path it was first read from, which the file source skips.
+    """
+    stream = read_feed_stream(spark, landing_root)
+    return figure.batch_state(validated_feed(stream, **parse_options))
+
+
+def start_native_figure(
+    spark: SparkSession,
+    figure: RunningFigure,
+    landing_root: str,
+    sink: FigureSink,
+    checkpoint: str,
+    available_now: bool = False,
+    **parse_options,
+) -> StreamingQuery:
+    """Keep ``figure`` with Spark's own streaming aggregation in complete mode.
+
+    After every trigger the complete current state is written to the sink's
+    next slot and the pointer moves to it, so readers always see a whole state
+    and a replayed trigger rewrites the same slot.
+    """
+    state = figure_stream(spark, figure, landing_root, **parse_options)
+
+    def publish(current: DataFrame, batch_id: int) -> None:
+        current.write.mode("overwrite").parquet(sink.slot(batch_id))
+        current.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
+            sink.pointer
+        )
+
+    writer = (
+        state.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TWO_MINUTES)
+    return writer.start()
+
+
 def start_figure(
     spark: SparkSession,
     figure: RunningFigure,

@@ -118,3 +118,16 @@ def test_running_figures_equal_batch(spark, workdir, figure):
     replay = _static_batch(spark, SECOND)
     handle(replay, last)
     assert sorted(running.current_figure(spark, figure, sink).collect()) == before
+
+
+@pytest.mark.parametrize("figure", [running.QUALITY_COUNTS, running.MARGIN_BY_REGION, running.MONTHLY_SALES, running.KPI_TOTALS])
+def test_native_figures_equal_batch(spark, workdir, figure):
+    landing, sink = f"{workdir}/in", running.FigureSink(f"{workdir}/sink")
+    for phase in (FIRST, SECOND):
+        for name, when, lines in phase:
+            _deliver(landing, name, when, lines)
+        q = running.start_native_figure(spark, figure, landing, sink, f"{workdir}/ckpt", available_now=True)
+        q.awaitTermination()
+    got = running.current_figure(spark, figure, sink)
+    want = figure.present(figure.batch_state(_expected_batch(spark, FIRST + SECOND)))
+    assert sorted(got.collect()) == sorted(want.collect())
