@@ -3,8 +3,8 @@
 Two ways to keep a figure are offered.  ``start_native_figure`` is Spark's own
 streaming aggregation in complete mode: the state store holds one row per
 group and the file source never reads a path twice.  ``start_figure`` keeps
-the state itself in ``foreachBatch`` and also skips files whose name was
-counted before under any path, through a ledger of deliveries.
+the state itself in ``foreachBatch`` and skips re-sent files through its own
+ledger of counted deliveries, whatever the file source remembers.
 
 Each figure keeps a small state table (one row per group: reason string,
 region, month, or a single total) beside its sink.  A micro-batch aggregates
