@@ -79,9 +79,11 @@ def rows_by_segment(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> Data
 
 
 def product_columns() -> list[Column]:
+    """Per product: the first category by (row_id, category), sums and rows."""
     return [
         first_by("category", "row_id", "category").alias("category"),
-        *margin_columns()[:2],
+        zero_if_null(money_sum("sales")).alias("sales"),
+        zero_if_null(money_sum("profit")).alias("profit"),
         F.count(F.lit(1)).alias("rows"),
     ]
 
