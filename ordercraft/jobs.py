@@ -352,3 +352,9 @@ def rejections_by_feed_file(spark, folder):
 
 def buyers_without_profile(spark, folder):
     return reports.buyers_without_profile(warehouse(spark, folder), table(spark, folder, "customer_profiles"))
+
+
+def profile_quality(spark, folder, min_age: int = 16, max_age: int = 110):
+    return reports.profile_quality(
+        table(spark, folder, "customer_profiles"), warehouse(spark, folder), min_age, max_age
+    )

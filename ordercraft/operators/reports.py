@@ -256,6 +256,48 @@ def buyers_without_profile(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     return buyers.join(known, "customer_id", "left_anti")
 
 
+def profile_quality(profiles: DataFrame, lines: DataFrame, min_age: int = 16, max_age: int = 110) -> DataFrame:
+    """One-row quality report of customer profiles.
+
+    Rows and distinct customers; customers with more than one profile row;
+    missing gender, age, newsletter and voucher; the number of distinct gender
+    spellings (compared exactly); ages outside ``min_age..max_age`` (a buyer's
+    plausible range, a parameter); and customers with a profile but no order
+    line.  Repeated IDs are counted from a per-customer aggregate, and the
+    no-purchase check anti-joins two per-customer tables, never order lines.
+    """
+    per_customer = profiles.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    buyers = lines.select("customer_id").distinct()
+    idle = per_customer.join(buyers, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("profiles_without_purchases"))
+    repeats = per_customer.agg(
+        F.count(F.lit(1)).alias("distinct_customers"),
+        F.count_if(F.col("_n") > 1).alias("customers_with_repeats"),
+    )
+    age = F.col("age")
+    figures = profiles.agg(
+        F.count(F.lit(1)).alias("profile_rows"),
+        F.count_if(F.col("gender").isNull()).alias("gender_nulls"),
+        F.count_distinct("gender").alias("gender_spellings"),
+        F.count_if(age.isNull()).alias("age_nulls"),
+        F.count_if((age < min_age) | (age > max_age)).alias("implausible_ages"),
+        F.count_if(F.col("newsletter").isNull()).alias("newsletter_nulls"),
+        F.count_if(F.col("voucher").isNull()).alias("voucher_nulls"),
+    )
+    # Three one-row tables: joining them is a fixed-size operation.
+    return figures.crossJoin(F.broadcast(repeats)).crossJoin(F.broadcast(idle)).select(
+        "profile_rows",
+        "distinct_customers",
+        "customers_with_repeats",
+        "gender_nulls",
+        "gender_spellings",
+        "age_nulls",
+        "implausible_ages",
+        "newsletter_nulls",
+        "voucher_nulls",
+        "profiles_without_purchases",
+    )
+
+
 CHOICE_COLUMNS = ("category", "region", "segment", "ship_mode", "country_region", "sub_category")
 
 
