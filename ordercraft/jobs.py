@@ -358,3 +358,11 @@ def profile_quality(spark, folder, min_age: int = 16, max_age: int = 110):
     return reports.profile_quality(
         table(spark, folder, "customer_profiles"), warehouse(spark, folder), min_age, max_age
     )
+
+
+def segment_monthly_sales(spark, folder, filt: DashboardFilter = DashboardFilter()):
+    return reports.segment_monthly_sales(warehouse(spark, folder), filt)
+
+
+def ship_delay_by_mode(spark, folder):
+    return reports.ship_delay_by_mode(warehouse(spark, folder))

@@ -73,6 +73,30 @@ def margin_by_region(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> Dat
     return filt.apply(lines).groupBy("region").agg(*margin_columns())
 
 
+def segment_monthly_sales(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> DataFrame:
+    """Sales per segment (NULL a group) and order month: the trend split by segment."""
+    return (
+        filt.apply(lines)
+        .groupBy("segment", month_key("order_date").alias("month"))
+        .agg(zero_if_null(money_sum("sales")).alias("sales"))
+    )
+
+
+def ship_delay_by_mode(lines: DataFrame) -> DataFrame:
+    """Per ship mode (NULL a group): rows, rows with a ship date, rows shipped
+    before their order date, and the mean and largest delay in days over rows
+    that ship on or after the order date."""
+    delay = F.datediff("ship_date", "order_date")
+    on_time = F.when(delay >= 0, delay)
+    return lines.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("ship_date").alias("shipped_rows"),
+        F.count_if(delay < 0).alias("shipped_before_order"),
+        (F.sum(on_time).cast("double") / F.count(on_time)).alias("avg_delay_days"),
+        F.max(on_time).alias("max_delay_days"),
+    )
+
+
 def rows_by_segment(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> DataFrame:
     """Rows (not customers) per segment."""
     return filt.apply(lines).groupBy("segment").agg(F.count(F.lit(1)).alias("rows"))
