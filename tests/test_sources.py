@@ -98,3 +98,14 @@ def test_jdbc_round_trip_in_parallel_ranges(spark, sf_small):
     assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
     store.write(table.limit(3), "wh")
     assert store.read(spark, "wh").count() == 3
+
+
+def test_clustered_parquet_store_keeps_rows(spark, sf_small, workdir):
+    wh = spark.read.parquet(f"{sf_small}/warehouse_lines.parquet")
+    store = ParquetStore(workdir, cluster_by={"sales_data": ("order_date",)})
+    store.write(wh, "sales_data")
+    back = store.read(spark, "sales_data")
+    assert back.count() == wh.count()
+    assert back.exceptAll(wh).count() == 0 and wh.exceptAll(back).count() == 0
+    dates = [r[0] for r in spark.read.parquet(store.path("sales_data")).select("order_date").collect()]
+    assert len(dates) == wh.count()
