@@ -22,8 +22,7 @@ from ordercraft.operators.cleaning import coerce_features, drop_incomplete, pars
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
 from ordercraft.operators.regression import fit_least_squares, predict, train_rmse
 from ordercraft.operators.validation import validate
-from ordercraft.plans.load import validated_lines
-from ordercraft.plans.load import run_sales_load
+from ordercraft.plans.load import run_sales_load, validated_lines
 from ordercraft.plans.model import run_profit_model
 from ordercraft.schema import ACCEPTED_TABLE, FEATURES, PREDICTIONS_TABLE, REJECTED_TABLE, TARGET
 from ordercraft.sources.scratch import run_folder
@@ -32,8 +31,9 @@ from ordercraft import functions as fn
 
 ROOT = Path(__file__).parent
 
-# Default "today" of the health check and recent-orders filter: the last day
-# of the warehouse's order dates; callers pass their own date.
+# Default reference date of the health check and the recent-orders filter, so
+# that a run over a fixed snapshot is repeatable; scheduled runs pass today's
+# date (``datetime.date.today()``).
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
