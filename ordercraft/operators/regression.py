@@ -46,27 +46,30 @@ class LinearFit:
         return spark.createDataFrame([(self.intercept, *self.coefficients, self.rows)], schema).toDF(*cols)
 
 
-def _moments(df: DataFrame, features: tuple[str, ...], target: str) -> dict:
-    cols = [F.col(c).cast("double") for c in (*features, target)]
+def moment_columns(features: tuple[str, ...], target: str, where: Column | None = None) -> list[Column]:
+    """Aggregates of the row count, means and co-moments the fit needs.
+
+    ``where`` restricts them to some rows, so other figures can share the pass.
+    """
     names = [*features, target]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    cols = [F.col(c).cast("double") for c in names]
+    if where is not None:
+        cols = [F.when(where, c) for c in cols]
+    aggs = [(F.count(F.lit(1)) if where is None else F.count_if(where)).alias("n")]
     aggs += [F.avg(c).alias(f"m_{n}") for c, n in zip(cols, names)]
-    for i, a in enumerate(names):
+    for i in range(len(names)):
         for j in range(i, len(names)):
             aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c_{i}_{j}"))
-    return df.agg(*aggs).first().asDict()
+    return aggs
 
 
-def fit_least_squares(
-    complete: DataFrame, features: tuple[str, ...] = FEATURES, target: str = TARGET
-) -> LinearFit:
-    """Least-squares fit with intercept over ``complete`` (rows with no missing value).
+def solve(m: dict, features: tuple[str, ...] = FEATURES, target: str = TARGET) -> LinearFit:
+    """Least-squares coefficients from the aggregates of :func:`moment_columns`.
 
     A feature that is constant over the rows gets coefficient 0.  With
     collinear features the minimum-norm solution is returned, whose fitted
     values are still the least-squares ones.  No rows gives NULL coefficients.
     """
-    m = _moments(complete, features, target)
     n = int(m["n"])
     k = len(features)
     if n == 0:
@@ -89,6 +92,13 @@ def fit_least_squares(
     return LinearFit(features, intercept, tuple(float(b) for b in beta), n)
 
 
+def fit_least_squares(
+    complete: DataFrame, features: tuple[str, ...] = FEATURES, target: str = TARGET
+) -> LinearFit:
+    """Least-squares fit with intercept over ``complete`` (rows with no missing value)."""
+    return solve(complete.agg(*moment_columns(features, target)).first().asDict(), features, target)
+
+
 def predict(df: DataFrame, fit: LinearFit, name: str = "predicted_profit") -> DataFrame:
     """Add the fitted value as ``name``."""
     return df.withColumn(name, fit.prediction())

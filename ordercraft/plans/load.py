@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.cleaning import parse_order_lines
@@ -76,21 +76,24 @@ def run_sales_load(
     """
     staging = staging or run_folder(spark, "sales-load")
     validated = validated_lines(raw, **parse_options)
-    validated.write.mode("overwrite").partitionBy("is_rejected").parquet(staging)
+    # The counts are gathered while the stage is written: no extra pass.
+    counts = Observation("load_counts")
+    observed = validated.observe(
+        counts,
+        F.count_if(~F.col("is_rejected")).alias("accepted"),
+        F.count_if(F.col("is_rejected")).alias("rejected"),
+    )
+    observed.write.mode("overwrite").partitionBy("is_rejected").parquet(staging)
     # The schema is given so the partition column reads back as boolean.
     staged = spark.read.schema(validated.schema).parquet(staging).select(*VALIDATED_COLUMNS)
 
-    accepted = staged.filter(~F.col("is_rejected")).select(*ORDER_LINE_COLUMNS)
-    store.write(accepted, ACCEPTED_TABLE)
-    rejected = staged.filter(F.col("is_rejected")).select(*ORDER_LINE_COLUMNS, "rejection_reasons")
-    store.write(rejected, REJECTED_TABLE)
+    accepted_rows = staged.filter(~F.col("is_rejected")).select(*ORDER_LINE_COLUMNS)
+    store.write(accepted_rows, ACCEPTED_TABLE)
+    rejected_rows = staged.filter(F.col("is_rejected")).select(*ORDER_LINE_COLUMNS, "rejection_reasons")
+    store.write(rejected_rows, REJECTED_TABLE)
 
-    # The counts come from the partition column alone; the breakdown stays lazy.
-    counts = staged.agg(
-        F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if(F.col("is_rejected")).alias("rejected")
-    ).first()
     breakdown = sort_report(rejection_breakdown(staged))
-    accepted, rejected = counts["accepted"], counts["rejected"]
+    accepted, rejected = counts.get["accepted"], counts.get["rejected"]
     result = LoadResult(staged, accepted + rejected, accepted, rejected, breakdown)
     if log.isEnabledFor(logging.INFO):
         for line in result.report_lines(max_reasons=LOGGED_REASONS):

@@ -7,15 +7,16 @@ once; the fit, the predictions and the error all read the staged rows.
 from __future__ import annotations
 
 import logging
+import math
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import drop_incomplete
-from ordercraft.operators.regression import LinearFit, fit_least_squares, predict, rmse_value
+from ordercraft.operators.regression import LinearFit, moment_columns, predict, solve
 from ordercraft.schema import FEATURES, PREDICTIONS_TABLE, TARGET
 from ordercraft.sources.scratch import run_folder
 from ordercraft.sources.tables import TableStore
@@ -75,14 +76,26 @@ def run_profit_model(
     staging = staging or run_folder(spark, "profit-model")
     labelled = forest.label(complete, model, staging=staging)
 
-    counts = labelled.agg(
-        F.count(F.lit(1)).alias("complete"), F.count_if(F.col("anomaly") == -1).alias("anomalies")
-    ).first()
-    inliers = labelled.filter(F.col("anomaly") != -1)
-    fit = fit_least_squares(inliers, features, TARGET)
+    # One pass gives the label counts and the inliers' moments; the training
+    # error is observed while the predictions are written.
+    inlier = F.col("anomaly") != -1
+    stats = labelled.agg(
+        F.count(F.lit(1)).alias("complete"),
+        F.count_if(~inlier).alias("anomalies"),
+        *moment_columns(features, TARGET, where=inlier),
+    ).first().asDict()
+    counts = {"complete": stats["complete"], "anomalies": stats["anomalies"]}
+    fit = solve(stats, features, TARGET)
+    inliers = labelled.filter(inlier)
+    residual = F.col(TARGET).cast("double") - fit.prediction()
+    error = Observation("training_error")
     out = predict(inliers, fit).withColumn("anomaly", F.col("anomaly").cast("int"))
-    store.write(out.select(*lines.columns, "anomaly", "predicted_profit"), PREDICTIONS_TABLE)
-    rmse = rmse_value(inliers, fit, TARGET)
+    out = out.select(*lines.columns, "anomaly", "predicted_profit").observe(
+        error, F.avg(residual * residual).alias("mse")
+    )
+    store.write(out, PREDICTIONS_TABLE)
+    mse = error.get["mse"]
+    rmse = None if mse is None or math.isnan(mse) else math.sqrt(mse)
     log.info("anomalies: %d of %d complete rows", counts["anomalies"], counts["complete"])
     log.info("train_rmse: %s", rmse)
     return ModelResult(

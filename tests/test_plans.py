@@ -73,3 +73,13 @@ def test_refresh_stops_at_missing_source(spark, workdir):
         run_sales_refresh(spark, f"{workdir}/missing.csv", f"{workdir}/raw", store, f"{workdir}/work")
     with pytest.raises(AnalysisException):
         store.read(spark, ACCEPTED_TABLE).count()
+
+
+def test_load_of_no_rows(spark, workdir):
+    from ordercraft.schema import RAW_SCHEMA
+
+    store = ParquetStore(workdir)
+    result = run_sales_load(spark, spark.createDataFrame([], RAW_SCHEMA), store, staging=f"{workdir}/stage")
+    assert (result.input_rows, result.accepted_rows, result.rejected_rows) == (0, 0, 0)
+    assert store.read(spark, ACCEPTED_TABLE).count() == 0 and store.read(spark, REJECTED_TABLE).count() == 0
+    assert result.report_lines()[1] == "accepted rows: 0 (n/a)"
