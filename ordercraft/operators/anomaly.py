@@ -22,10 +22,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.operators.quantiles import nearest_rank_percentile
+from ordercraft.operators.quantiles import nearest_rank_percentile, stats_columns
 from ordercraft.schema import FEATURES
 from ordercraft.sources.scratch import run_folder
 
@@ -227,9 +227,11 @@ class IsolationForest:
             return complete.withColumn(name, F.lit(1).cast("int"))
         spark = complete.sparkSession
         staging = staging or run_folder(spark, "isolation-scores")
-        complete.withColumn("_score", model.score_column(spark)).write.mode("overwrite").parquet(staging)
+        score_stats = Observation("isolation_scores")
+        scored_rows = complete.withColumn("_score", model.score_column(spark))
+        scored_rows.observe(score_stats, *stats_columns("_score")).write.mode("overwrite").parquet(staging)
         scored = spark.read.parquet(staging)
-        cut = nearest_rank_percentile(scored, "_score", 1.0 - self.contamination)
+        cut = nearest_rank_percentile(scored, "_score", 1.0 - self.contamination, stats=score_stats.get)
         flag = F.when(F.col("_score") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")
         return scored.withColumn(name, flag).drop("_score")
 

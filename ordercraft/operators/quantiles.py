@@ -28,15 +28,25 @@ def _bucket(x: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def value_at_rank(df: DataFrame, column: str, rank, buckets: int = DEFAULT_BUCKETS) -> float | None:
+def stats_columns(column: str) -> list[Column]:
+    """Count, minimum and maximum of a column's non-NULL values, for ``stats``."""
+    x = F.col(column)
+    return [F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")]
+
+
+def value_at_rank(
+    df: DataFrame, column: str, rank, buckets: int = DEFAULT_BUCKETS, stats: dict | None = None
+) -> float | None:
     """The ``rank``-th smallest non-NULL value (0-based) of ``column``.
 
     ``rank`` may be a function of the value count, resolved after the first
-    pass; None when there is no value.
+    pass; None when there is no value.  ``stats`` (from :func:`stats_columns`,
+    for example observed while the column was written) saves that pass.
     """
     x = F.col(column)
     rows = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    if stats is None:
+        stats = rows.agg(*stats_columns("x")).first()
     if stats["n"] == 0:
         return None
     if callable(rank):
@@ -90,7 +100,9 @@ def exact_percentile(df: DataFrame, column: str, q: float, buckets: int = DEFAUL
     return (upper - position) * low_value + (position - lower) * high_value
 
 
-def nearest_rank_percentile(df: DataFrame, column: str, q: float, buckets: int = DEFAULT_BUCKETS) -> float | None:
+def nearest_rank_percentile(
+    df: DataFrame, column: str, q: float, buckets: int = DEFAULT_BUCKETS, stats: dict | None = None
+) -> float | None:
     """The smallest value with at least a share ``q`` of the values at or below it.
 
     Unlike the interpolated percentile, at most ``1 - q`` of the values lie
@@ -99,4 +111,4 @@ def nearest_rank_percentile(df: DataFrame, column: str, q: float, buckets: int =
     if not 0.0 < q <= 1.0:
         raise ValueError("q must lie in (0, 1]")
     share = Fraction(q).limit_denominator(10**9)
-    return value_at_rank(df, column, lambda n: max(math.ceil(share * n) - 1, 0), buckets)
+    return value_at_rank(df, column, lambda n: max(math.ceil(share * n) - 1, 0), buckets, stats)
