@@ -131,3 +131,15 @@ def test_native_figures_equal_batch(spark, workdir, figure):
     got = running.current_figure(spark, figure, sink)
     want = figure.present(figure.batch_state(_expected_batch(spark, FIRST + SECOND)))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_timer_trigger_processes_waiting_files(spark, workdir):
+    landing, sinks = f"{workdir}/in", ingest.FeedSinks(f"{workdir}/sink")
+    for name, when, lines in FIRST:
+        _deliver(landing, name, when, lines)
+    query = ingest.start_ingest(spark, landing, sinks, f"{workdir}/ckpt")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ingest.ingested_rows(spark, sinks).count() == sum(len(lines) for _, _, lines in FIRST)
