@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordercraft.schema import ORDER_LINE_COLUMNS
 from ordercraft.streaming.feed import (
     FEED_KEYS,
+    TWO_MINUTES,
     DeliveryLedger,
     counted_rows,
     read_feed_stream,
@@ -66,11 +67,12 @@ def start_ingest(
     sinks: FeedSinks,
     checkpoint: str,
     available_now: bool = False,
+    processing_time: str = TWO_MINUTES,
     **parse_options,
 ) -> StreamingQuery:
-    """Start the ingestion stream (two-minute trigger, or once over all files)."""
+    """Start the ingestion stream (a timer trigger, two minutes by default, or once over all files)."""
     stream = read_feed_stream(spark, landing_root)
-    return start_stream(stream, ingest_batch(sinks, **parse_options), checkpoint, available_now)
+    return start_stream(stream, ingest_batch(sinks, **parse_options), checkpoint, available_now, processing_time)
 
 
 def ingested_rows(spark: SparkSession, sinks: FeedSinks) -> DataFrame:

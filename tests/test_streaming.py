@@ -137,7 +137,7 @@ def test_timer_trigger_processes_waiting_files(spark, workdir):
     landing, sinks = f"{workdir}/in", ingest.FeedSinks(f"{workdir}/sink")
     for name, when, lines in FIRST:
         _deliver(landing, name, when, lines)
-    query = ingest.start_ingest(spark, landing, sinks, f"{workdir}/ckpt")
+    query = ingest.start_ingest(spark, landing, sinks, f"{workdir}/ckpt", processing_time="1 second")
     try:
         query.processAllAvailable()
     finally:
