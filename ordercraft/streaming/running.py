@@ -187,6 +187,7 @@ def start_native_figure(
     sink: FigureSink,
     checkpoint: str,
     available_now: bool = False,
+    processing_time: str = TWO_MINUTES,
     **parse_options,
 ) -> StreamingQuery:
     """Keep ``figure`` with Spark's own streaming aggregation in complete mode.
@@ -208,7 +209,7 @@ def start_native_figure(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TWO_MINUTES)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
@@ -219,10 +220,13 @@ def start_figure(
     sink: FigureSink,
     checkpoint: str,
     available_now: bool = False,
+    processing_time: str = TWO_MINUTES,
     **parse_options,
 ) -> StreamingQuery:
+    """Keep ``figure`` with state kept in ``foreachBatch`` and a delivery ledger."""
     stream = read_feed_stream(spark, landing_root)
-    return start_stream(stream, figure_batch(figure, sink, **parse_options), checkpoint, available_now)
+    handler = figure_batch(figure, sink, **parse_options)
+    return start_stream(stream, handler, checkpoint, available_now, processing_time)
 
 
 def current_figure(spark: SparkSession, figure: RunningFigure, sink: FigureSink) -> DataFrame:
