@@ -49,10 +49,12 @@ class RunningFigure:
     accepted_only: bool
     state: Callable[[], dict]  # state column -> expression over validated rows, summed
     finish: Callable[[], dict]  # output column -> expression over the merged state
+    derived_keys: Callable[[], dict] = dict  # key column -> expression, for keys not in the rows
 
     def batch_state(self, validated: DataFrame) -> DataFrame:
         rows = validated.filter(~F.col("is_rejected")) if self.accepted_only else validated
-        keyed = rows.withColumn("month", month_key("order_date")) if "month" in self.keys else rows
+        derived = {"month": month_key("order_date"), **self.derived_keys()}
+        keyed = rows.withColumns({k: v for k, v in derived.items() if k in self.keys})
         aggs = [F.sum(expr).alias(col) for col, expr in self.state().items()]
         if self.keys:
             return keyed.groupBy(*self.keys).agg(*aggs)
@@ -124,6 +126,29 @@ KPI_TOTALS = RunningFigure(
 )
 
 
+def _arrival_day() -> Column:
+    # The UTC calendar day of arrival, free of the session time zone.
+    return F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+# Rows ordered more than this many days before their arrival day count as late.
+LATE_AFTER_DAYS = 7
+
+LATE_ROWS = RunningFigure(
+    "late_rows",
+    ("arrival_day",),
+    False,
+    lambda: {
+        "rows": _count(),
+        "late_rows": F.when(
+            F.datediff(_arrival_day(), F.col("order_date")) > LATE_AFTER_DAYS, F.lit(1)
+        ).otherwise(F.lit(0)).cast("bigint"),
+    },
+    lambda: {"rows": _rows(), "late_rows": F.coalesce(F.col("late_rows"), F.lit(0).cast("bigint"))},
+    lambda: {"arrival_day": _arrival_day()},
+)
+
+
 @dataclass(frozen=True)
 class FigureSink:
     root: str
