@@ -86,6 +86,8 @@ class DeliveryLedger:
     path: str
 
     def counted_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None  # nothing was counted before the first batch
         seen = _read_or_none(spark, self.path)
         if seen is None:
             return None
