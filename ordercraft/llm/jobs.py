@@ -6,13 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ordercraft.llm.extraction import extract_pages
 from ordercraft.llm.mixing import copies, expected_tokens, fit_domains, fit_mix
 from ordercraft.llm.packing import pack_documents
 from ordercraft.llm.quality import fit_quality, quality
+from ordercraft.llm.search import nearest_neighbours
 from ordercraft.llm.secret_scan import KINDS, find_secrets, span_text
 from ordercraft.llm.shared import held_out, table
+from ordercraft.llm.sharding import shard_by_bytes
 from ordercraft.llm.simhash import near_duplicates
 from ordercraft.llm.toxicity import fit_toxicity, toxicity
+from ordercraft.llm.vector_duplicates import vector_near_duplicates
 
 #: Share of the tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -89,3 +93,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight contiguous shards of nearly equal bytes."""
+    return shard_by_bytes(table(spark, folder, "documents"), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return vector_near_duplicates(table(spark, folder, "embeddings"), 0.95)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordercraft.sources.scratch import checkpoint_root
+from ordercraft.sources.scratch import checkpoint_root, run_folder
 
 #: One fifth of all documents, chosen by their number, is never learned from.
 HELD_OUT_OF = 5
@@ -41,3 +41,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int | None =
     if most is not None:
         known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: like ``settled``, but
+    Spark then knows its size and broadcasts it in joins only if it is small."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
