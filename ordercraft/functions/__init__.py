@@ -15,7 +15,8 @@ from ordercraft.functions.display import format_money, format_percent
 from ordercraft.functions.measures import (
     first_by,
     month_key,
-    money_partial,
+    merged_money,
+    money_partials,
     money_sum,
     nan_to_null,
     null_last_key,
@@ -37,7 +38,8 @@ __all__ = [
     "parse_ship_date",
     "parse_whole_number",
     "month_key",
-    "money_partial",
+    "merged_money",
+    "money_partials",
     "money_sum",
     "nan_to_null",
     "null_last_key",

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Sums of money run in exact decimal arithmetic, so the result does not depend
-# on the order in which partitions are combined.  Ten places keep every cent
-# and 28 integer digits leave room for any realistic total.
-SUM_TYPE = DecimalType(38, 10)
+# Sums of money run in exact decimal arithmetic, so that equal totals tie whatever the
+# order in which partitions are combined.  What the decimal cannot hold, amounts of 1e15
+# and more and digits beyond the tenth place, is summed beside it as double.
+EXACT = DecimalType(25, 10)
 
 
 def _col(c: Column | str) -> Column:
@@ -22,17 +22,33 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+def exact_part(c: Column | str) -> Column:
+    """The part of an amount that a decimal sum holds exactly; NULL and NaN are NULL."""
+    amount = nan_to_null(c)
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(EXACT), F.lit(0).cast(EXACT)))
+
+
+def rest_part(c: Column | str) -> Column:
+    """What :func:`exact_part` leaves of an amount: zero for ordinary money."""
+    return nan_to_null(c) - exact_part(c).cast("double")
+
+
 def money_sum(c: Column | str) -> Column:
-    """Sum of a double measure, NaN skipped like NULL, exact and order independent.
+    """Sum of a double measure, NaN skipped like NULL, exact for ordinary amounts.
 
     NULL when no row has a value; wrap in :func:`zero_if_null` for "0 over none".
     """
-    return F.sum(nan_to_null(c).try_cast(SUM_TYPE)).cast("double")
+    return F.sum(exact_part(c)).cast("double") + F.sum(rest_part(c))
+
+
+def money_partials(c: str, name: str) -> list[Column]:
+    """Both parts of a sum as columns ``name`` and ``name_rest``, for a later merge."""
+    return [F.sum(exact_part(c)).alias(name), F.sum(rest_part(c)).alias(f"{name}_rest")]
 
 
-def money_partial(c: Column | str) -> Column:
-    """Exact decimal sum of a double measure, kept as decimal for a later merge."""
-    return F.sum(nan_to_null(c).try_cast(SUM_TYPE))
+def merged_money(name: str) -> Column:
+    """Sum of the partial sums that :func:`money_partials` named ``name``."""
+    return F.sum(name).cast("double") + F.sum(f"{name}_rest")
 
 
 def zero_if_null(c: Column) -> Column:

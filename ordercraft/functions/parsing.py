@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 _WS = r"[ \t\n\x0B\f\r]*"
 # A signed decimal number: digits, optional point and fraction, optional exponent.
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + _WS + "(" + _NUMBER + ")" + _WS + "$"
-WHOLE_NUMBER_PATTERN = "^" + _WS + "([+-]?[0-9]+)" + _WS + "$"
+NUMBER_PATTERN = "^" + _WS + "(" + _NUMBER + ")" + _WS + r"\z"
+WHOLE_NUMBER_PATTERN = "^" + _WS + "([+-]?[0-9]+)" + _WS + r"\z"
 # An accounting loss: one parenthesis first and one last around the number.
-PARENTHESISED_PATTERN = "^" + _WS + r"\(([^()]*)\)" + _WS + "$"
+PARENTHESISED_PATTERN = "^" + _WS + r"\(([^()]*)\)" + _WS + r"\z"
 # Order dates: month/day/four-digit year, one or two digits for month and day.
-ORDER_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ORDER_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # ISO dates as the order simulator writes them.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Ship dates: day-month abbreviation-two-digit year.
-SHIP_DATE_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+SHIP_DATE_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
 # English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")

@@ -1,8 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) fitted and applied with Spark.
 
-Fitting reads the data once to count it and once to draw a sample pool:
-a row's membership in the pool, and in each tree's sample, follows from a
-seeded hash of its feature values, so the forest depends only on the data and
+Fitting counts the rows of each combination of feature values and draws a pool from
+the counts; how many copies of a value reach the pool, and each tree's candidates,
+follows from its count and a seeded hash, so the forest depends only on the data and
 the seed, never on the partitioning.  Each tree is grown from at most
 ``max_samples`` rows in ``applyInPandas`` (one small group per tree).  The
 model is a table of at most ``n_trees * (2 ** (depth + 1) - 1)`` nodes; it is
@@ -87,6 +87,15 @@ def _grow_tree(rows: np.ndarray, rng: np.random.Generator, depth_limit: int):
     return nodes
 
 
+def _drawn(rows: DataFrame, share: float, seed: Column, xcols: list[str]) -> DataFrame:
+    """About ``share`` of all copies: each row keeps its share, rounded up or down by a seeded hash."""
+    if share >= 1.0:
+        return rows
+    wanted = F.col("copies") * F.lit(share)
+    kept = F.floor(wanted) + (_uniform_hash(seed, *map(F.col, xcols)) < wanted - F.floor(wanted)).cast("long")
+    return rows.withColumn("copies", kept).where("copies > 0")
+
+
 @dataclass
 class IsolationForestModel:
     """A fitted forest: its node table plus what scoring needs."""
@@ -164,42 +173,39 @@ class IsolationForest:
     def fit(self, complete: DataFrame) -> IsolationForestModel:
         """Grow the forest from rows whose features are all present."""
         spark = complete.sparkSession
-        x = complete.select(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(self.features)])
-        xcols = [F.col(f"x{i}") for i in range(len(self.features))]
-        n = x.count()
+        xcols = [f"x{i}" for i in range(len(self.features))]
+        # Equal rows are drawn together as a number of copies, so a value that a third
+        # of all rows share is one row here and still has its share of every sample.
+        x = complete.groupBy(*[F.col(f).cast("double").alias(c) for f, c in zip(self.features, xcols)]).agg(
+            F.count("*").alias("copies")
+        )
+        n = complete.count()
         psi = min(self.max_samples, n)
         if psi == 0:
             return IsolationForestModel(self.features, 0, self.n_trees, pd.DataFrame(columns=NODE_SCHEMA_COLUMNS))
-        # Pool of about pool_factor * n_trees * psi rows drawn by a seeded hash.
-        pool_share = min(1.0, self.pool_factor * self.n_trees * psi / n)
-        pool = x.filter(_uniform_hash(F.lit(self.seed), *xcols) < F.lit(pool_share))
-        pool_size = self.pool_factor * self.n_trees * psi if pool_share < 1.0 else n
+        pool_size = min(n, self.pool_factor * self.n_trees * psi)
+        pool = _drawn(x, pool_size / n, F.lit(self.seed), xcols)
         depth_limit = max(0, math.ceil(math.log2(psi))) if psi > 1 else 0
-        # Each tree keeps its psi lowest-hash pool rows.  A pre-filter at about
-        # candidate_factor times psi per tree avoids moving n_trees copies of the pool; if
-        # any tree then holds fewer than psi rows (the root size says so), the
-        # forest is grown again from the whole pool, so the sample is exact.
-        keep_share = min(1.0, self.candidate_factor * psi / pool_size)
-        table = self._grow(pool, xcols, psi, depth_limit, keep_share)
+        # A tree takes psi rows of a few times as many candidates from the pool.  If any
+        # tree gets fewer than psi (the root size says so), all grow from the whole pool.
+        share = min(1.0, self.candidate_factor * psi / pool_size)
+        table = self._grow(pool, xcols, psi, depth_limit, share)
         roots = table[table["node"] == 0]
-        if keep_share < 1.0 and (len(roots) < self.n_trees or (roots["size"] < psi).any()):
+        if share < 1.0 and (len(roots) < self.n_trees or (roots["size"] < psi).any()):
             table = self._grow(pool, xcols, psi, depth_limit, 1.0)
         return IsolationForestModel(self.features, psi, self.n_trees, table)
 
-    def _grow(self, pool: DataFrame, xcols: list[Column], psi: int, depth_limit: int, keep_share: float) -> pd.DataFrame:
-        trees = pool.select(*xcols, F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"))
-        trees = trees.withColumn("h", _uniform_hash(F.lit(self.seed), F.col("tree"), *xcols))
-        if keep_share < 1.0:
-            trees = trees.filter(F.col("h") < F.lit(keep_share))
-        seed, n_dims = self.seed, len(self.features)
+    def _grow(self, pool: DataFrame, xcols: list[str], psi: int, depth_limit: int, share: float) -> pd.DataFrame:
+        trees = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"))
+        trees = _drawn(trees, share, F.hash(F.lit(self.seed), F.col("tree")), xcols)
+        seed = self.seed
 
         def grow(pdf: pd.DataFrame) -> pd.DataFrame:
             tree = int(pdf["tree"].iloc[0])
-            order = ["h", *[f"x{i}" for i in range(n_dims)]]
-            chosen = pdf.sort_values(order, kind="mergesort").head(psi)
-            data = chosen[[f"x{i}" for i in range(n_dims)]].to_numpy(dtype=float)
+            pdf = pdf.sort_values(xcols)
             rng = np.random.default_rng([seed, tree])
-            nodes = _grow_tree(data, rng, depth_limit)
+            data = np.repeat(pdf[xcols].to_numpy(dtype=float), pdf["copies"], axis=0)
+            nodes = _grow_tree(data[rng.permutation(len(data))[:psi]], rng, depth_limit)
             out = pd.DataFrame(nodes, columns=NODE_SCHEMA_COLUMNS[1:])
             out.insert(0, "tree", tree)
             return out

@@ -54,37 +54,27 @@ def parse_order_lines(
     return raw.select(*cols)
 
 
-def resolve_columns(
-    df: DataFrame,
-    features: tuple[str, ...] = FEATURES,
-    target: str = TARGET,
-) -> DataFrame:
-    """Select the model's feature and target columns, matched by name ignoring case.
+def model_columns(
+    names: list[str], features: tuple[str, ...] = FEATURES, target: str = TARGET
+) -> dict[str, str]:
+    """Which of ``names`` holds each model column, compared ignoring case.
 
-    Only whole-name matches count; a column that merely contains the word
-    (``sales_total``) is mentioned in the warning but never used.  A missing
-    feature is left out with a warning; a missing target, or no feature at all,
-    raises ``ValueError``.
+    The first of several spellings counts.  A missing feature is left out with a
+    warning; a missing target, or no feature at all, raises ``ValueError``.
     """
-    by_lower: dict[str, str] = {}
-    for name in df.columns:
-        by_lower.setdefault(name.lower(), name)
-    found: dict[str, str] = {}
-    for wanted in (*features, target):
-        actual = by_lower.get(wanted.lower())
-        if actual is None:
-            similar = [c for c in df.columns if wanted.lower() in c.lower() or c.lower() in wanted.lower()]
-            hint = f"; similar columns, not used: {similar}" if similar else ""
-            warnings.warn(f"column {wanted!r} not found in {df.columns}{hint}", stacklevel=2)
-        else:
-            found[wanted] = actual
-    present = [f for f in features if f in found]
-    if target not in found or not present:
-        raise ValueError(
-            f"need the target {target!r} and at least one of {list(features)}; "
-            f"available columns: {df.columns}"
-        )
-    return df.select(*[F.col(found[c]).alias(c) for c in (*present, target)])
+    spelled = {name.lower(): name for name in reversed(names)}
+    held = {column: spelled[column.lower()] for column in (*features, target) if column.lower() in spelled}
+    for feature in features:
+        if feature not in held:
+            warnings.warn(f"the model goes without {feature!r}: no such column", stacklevel=3)
+    if target not in held or len(held) == 1:
+        raise ValueError(f"a model needs {target!r} and one of {', '.join(features)}, not just {', '.join(names)}")
+    return held
+
+
+def resolve_columns(df: DataFrame, features: tuple[str, ...] = FEATURES, target: str = TARGET) -> DataFrame:
+    """The model's feature and target columns under their canonical names."""
+    return df.select(*(F.col(f"`{name}`").alias(c) for c, name in model_columns(df.columns, features, target).items()))
 
 
 def coerce_features(

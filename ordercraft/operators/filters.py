@@ -6,6 +6,7 @@ Parquet scan; the month filter is written as a date range for that reason.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import re
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MONTH = re.compile(r"^([0-9]{4})-(0[1-9]|1[0-2])$")
+_MONTH = re.compile(r"([0-9]{4})-(0[1-9]|1[0-2])")
 
 
 def _is_set(value: str | None) -> bool:
@@ -21,16 +22,14 @@ def _is_set(value: str | None) -> bool:
 
 
 def month_bounds(month: str) -> tuple[dt.date, dt.date] | None:
-    """First day of ``YYYY-MM`` and of the month after, or None when not valid."""
-    m = _MONTH.match(month)
+    """First and last day of ``YYYY-MM``, or None when not valid."""
+    m = _MONTH.fullmatch(month)
     if not m:
         return None
     year, mon = int(m.group(1)), int(m.group(2))
     if year < 1:
         return None
-    start = dt.date(year, mon, 1)
-    end = dt.date(year + (mon == 12), mon % 12 + 1, 1) if year < 9999 or mon < 12 else dt.date.max
-    return start, end
+    return dt.date(year, mon, 1), dt.date(year, mon, calendar.monthrange(year, mon)[1])
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class DashboardFilter:
             if bounds is None:
                 return F.lit(False)
             start, end = bounds
-            cond = cond & (F.col(date_column) >= F.lit(start)) & (F.col(date_column) < F.lit(end))
+            cond = cond & (F.col(date_column) >= F.lit(start)) & (F.col(date_column) <= F.lit(end))
         return cond
 
     def apply(self, df: DataFrame, date_column: str = "order_date") -> DataFrame:

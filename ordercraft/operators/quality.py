@@ -7,7 +7,7 @@ one action each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions import money_sum, nan_to_null
@@ -112,11 +112,8 @@ def sales_stats(accepted: DataFrame) -> DataFrame:
 def segment_distribution(accepted: DataFrame) -> DataFrame:
     """Rows per segment (NULL is a group) and their percentage of all rows."""
     per_segment = accepted.groupBy("segment").agg(F.count(F.lit(1)).alias("rows"))
-    # A one-row total: its size is fixed, so broadcasting it is safe.
-    total = accepted.agg(F.count(F.lit(1)).alias("_total"))
-    return per_segment.crossJoin(F.broadcast(total)).select(
-        "segment", "rows", (F.lit(100.0) * F.col("rows") / F.col("_total")).alias("pct")
-    )
+    every = F.sum("rows").over(Window.partitionBy())  # over one row per segment
+    return per_segment.select("segment", "rows", (F.lit(100.0) * F.col("rows") / every).alias("pct"))
 
 
 # Checks of the load report: (name, severity, kind); kind says what passes.

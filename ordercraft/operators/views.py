@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.functions import month_key, money_partial, null_last_key, ratio_or_zero
+from ordercraft.functions import merged_money, money_partials, month_key, null_last_key, ratio_or_zero
 from ordercraft.operators import reports
 
 DIMENSIONS = ("category", "region", "segment", "month")
@@ -84,7 +84,7 @@ def _match(norm: DataFrame, grouped: DataFrame, how: str) -> DataFrame:
 
 
 def _money(c: str) -> Column:
-    return F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+    return F.coalesce(merged_money(c), F.lit(0.0))
 
 
 def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
     norm = normalise_views(views)
     patterns = ALL_PATTERNS
     sums = _rolled(
-        _cells(lines, {}, [money_partial("sales").alias("_s"), money_partial("profit").alias("_p"),
+        _cells(lines, {}, [*money_partials("sales", "_s"), *money_partials("profit", "_p"),
                            F.count(F.lit(1)).alias("_n")]),
         patterns,
         (),
@@ -132,7 +132,7 @@ def view_margin_by_region(views: DataFrame, lines: DataFrame) -> DataFrame:
     norm = normalise_views(views)
     patterns = ALL_PATTERNS
     cells = _cells(
-        lines, {"_region": F.col("region")}, [money_partial("sales").alias("_s"), money_partial("profit").alias("_p")]
+        lines, {"_region": F.col("region")}, [*money_partials("sales", "_s"), *money_partials("profit", "_p")]
     )
     rolled = _rolled(cells, patterns, ("_region",), [_money("_s").alias("sales"), _money("_p").alias("profit")])
     return _match(norm, rolled, "inner").select(
@@ -147,8 +147,8 @@ def view_margin_by_region(views: DataFrame, lines: DataFrame) -> DataFrame:
 def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products of every view, ranked 1..k within the view.
 
-    The per-view ranking window holds one row per product of the view, never
-    the view's order lines.
+    Products are ranked within each group of lines that some filter selects, and
+    only the first ``k`` of a group meet the views that ask for it.
     """
     norm = normalise_views(views)
     patterns = ALL_PATTERNS
@@ -158,8 +158,8 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
         {"_product": F.col("product_name")},
         [
             F.min(first).alias("_first"),
-            money_partial("sales").alias("_s"),
-            money_partial("profit").alias("_p"),
+            *money_partials("sales", "_s"),
+            *money_partials("profit", "_p"),
             F.count(F.lit(1)).alias("_n"),
         ],
     )
@@ -174,15 +174,14 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
             F.sum("_n").alias("rows"),
         ],
     )
-    per_view = _match(norm, rolled, "inner").select(
+    # Views of the same filter share a group, and no view needs more than its first k.
+    in_group = Window.partitionBy("_pattern", *[_key(d) for d in DIMENSIONS]).orderBy(*reports.product_order())
+    best = (
+        rolled.withColumnRenamed("_product", "product_name")
+        .withColumn("rank", F.row_number().over(in_group)).filter(F.col("rank") <= k)
+    )
+    return _match(norm, best, "inner").select(
         F.col("v.view_id").alias("view_id"),
-        F.col("g._product").alias("product_name"),
-        F.col("g.category").alias("category"),
-        F.col("g.sales").alias("sales"),
-        F.col("g.profit").alias("profit"),
-        F.col("g.rows").alias("rows"),
+        *[F.col(f"g.{c}").alias(c) for c in ("rank", "product_name", "category", "sales", "profit", "rows")],
         ratio_or_zero(F.col("g.profit"), F.col("g.sales"), 100.0).alias("margin_pct"),
     )
-    w = Window.partitionBy("view_id").orderBy(*reports.product_order())
-    ranked = per_view.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("view_id", "rank", "product_name", "category", "sales", "profit", "rows", "margin_pct")

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from ordercraft.operators.cleaning import parse_order_lines
 from ordercraft.operators.quality import rejection_breakdown, sort_report
 from ordercraft.operators.validation import validate
-from ordercraft.schema import ACCEPTED_TABLE, ORDER_LINE_COLUMNS, REJECTED_TABLE
+from ordercraft.schema import ACCEPTED_TABLE, BREAKDOWN_TABLE, ORDER_LINE_COLUMNS, REJECTED_TABLE
 from ordercraft.sources.scratch import run_folder
 from ordercraft.sources.tables import TableStore
 
 VALIDATED_COLUMNS = (*ORDER_LINE_COLUMNS, "rejection_reasons", "is_rejected")
-# Reasons written to the job log; the full breakdown stays a DataFrame.
-LOGGED_REASONS = 50
 log = logging.getLogger(__name__)
 
 
@@ -32,9 +30,9 @@ log = logging.getLogger(__name__)
 class LoadResult:
     """What a load produced: the staged validated rows and the report figures.
 
-    ``breakdown`` stays a DataFrame (position, reason, rows): free-text
-    segments make the number of distinct reasons unbounded, so it is only
-    collected when a caller asks for report lines.
+    ``breakdown`` (position, reasons, rows) is the table the load wrote: free text in
+    segments makes the number of reasons unbounded, so report lines show the most
+    frequent ones only.
     """
 
     validated: DataFrame
@@ -43,16 +41,14 @@ class LoadResult:
     rejected_rows: int
     breakdown: DataFrame
 
-    def report_lines(self, max_reasons: int | None = None) -> list[str]:
+    def report_lines(self, max_reasons: int = 50) -> list[str]:
         share = (lambda n: f"{100.0 * n / self.input_rows:.2f}%") if self.input_rows else (lambda n: "n/a")
         lines = [
             f"input rows: {self.input_rows}",
             f"accepted rows: {self.accepted_rows} ({share(self.accepted_rows)})",
             f"rejected rows: {self.rejected_rows} ({share(self.rejected_rows)})",
         ]
-        reasons = self.breakdown.orderBy("position")
-        if max_reasons is not None:
-            reasons = reasons.limit(max_reasons)
+        reasons = self.breakdown.orderBy("position").limit(max_reasons)
         lines += [f"  {r['rejection_reasons']}: {r['rows']}" for r in reasons.collect()]
         return lines
 
@@ -69,7 +65,8 @@ def run_sales_load(
     staging: str | None = None,
     **parse_options,
 ) -> LoadResult:
-    """Replace ``sales_data`` and ``sales_data_rejected`` from ``raw`` and report.
+    """Replace ``sales_data``, ``sales_data_rejected`` and the count per combination of
+    reasons, ``sales_data_rejection_reasons``, from ``raw``.
 
     The rejected table is written even when it is empty, so rejects of an
     earlier run never remain.  A failed write raises.
@@ -92,10 +89,11 @@ def run_sales_load(
     rejected_rows = staged.filter(F.col("is_rejected")).select(*ORDER_LINE_COLUMNS, "rejection_reasons")
     store.write(rejected_rows, REJECTED_TABLE)
 
-    breakdown = sort_report(rejection_breakdown(staged))
+    store.write(sort_report(rejection_breakdown(staged)), BREAKDOWN_TABLE)
+    breakdown = store.read(spark, BREAKDOWN_TABLE)
     accepted, rejected = counts.get["accepted"], counts.get["rejected"]
     result = LoadResult(staged, accepted + rejected, accepted, rejected, breakdown)
     if log.isEnabledFor(logging.INFO):
-        for line in result.report_lines(max_reasons=LOGGED_REASONS):
+        for line in result.report_lines():
             log.info(line)
     return result

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import logging
 import math
-import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators.anomaly import IsolationForest
-from ordercraft.operators.cleaning import drop_incomplete
+from ordercraft.operators.cleaning import drop_incomplete, model_columns
 from ordercraft.operators.regression import LinearFit, moment_columns, predict, solve
 from ordercraft.schema import FEATURES, PREDICTIONS_TABLE, TARGET
 from ordercraft.sources.scratch import run_folder
@@ -43,22 +42,9 @@ def canonical_model_columns(
     Returns the frame and the features present.  A missing feature is dropped
     from the model with a warning; a missing target, or no feature, raises.
     """
-    by_lower = {}
-    for name in lines.columns:
-        by_lower.setdefault(name.lower(), name)
-    renames, present = {}, []
-    for wanted in (*features, target):
-        actual = by_lower.get(wanted.lower())
-        if actual is None:
-            warnings.warn(f"model column {wanted!r} not found in {lines.columns}", stacklevel=2)
-            continue
-        if actual != wanted:
-            renames[actual] = wanted
-        if wanted != target:
-            present.append(wanted)
-    if target.lower() not in by_lower or not present:
-        raise ValueError(f"need {target!r} and at least one of {list(features)}; have {lines.columns}")
-    return lines.withColumnsRenamed(renames), tuple(present)
+    held = model_columns(lines.columns, features, target)
+    renamed = lines.withColumnsRenamed({name: c for c, name in held.items() if c != name})
+    return renamed, tuple(c for c in held if c != target)
 
 
 def run_profit_model(

@@ -29,31 +29,6 @@ ORDER_LINE_COLUMNS: tuple[str, ...] = (
     "profit",
 )
 
-# Header line of the delivered CSV file, position for position with ORDER_LINE_COLUMNS.
-CSV_HEADERS: tuple[str, ...] = (
-    "Row ID",
-    "Order ID",
-    "Order Date",
-    "Ship Date",
-    "Ship Mode",
-    "Customer ID",
-    "Customer Name",
-    "Segment",
-    "Country/Region",
-    "City",
-    "State",
-    "Postal Code",
-    "Region",
-    "Product ID",
-    "Category",
-    "Sub-Category",
-    "Product Name",
-    "Sales",
-    "Quantity",
-    "Discount",
-    "Profit",
-)
-
 # Types after parsing; every other column stays a string.
 _TYPED = {
     "row_id": T.LongType(),
@@ -88,4 +63,5 @@ TARGET = "profit"
 # Table names the load and model jobs replace.
 ACCEPTED_TABLE = "sales_data"
 REJECTED_TABLE = "sales_data_rejected"
+BREAKDOWN_TABLE = "sales_data_rejection_reasons"
 PREDICTIONS_TABLE = "sales_with_predictions"

@@ -7,7 +7,11 @@ schema and parsed later by explicit expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordercraft.schema import ORDER_LINE_COLUMNS, RAW_SCHEMA
 
@@ -30,21 +34,31 @@ CSV_OPTIONS = {
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": None}
 
 
-def read_order_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def column_of(header: str) -> str:
+    """Column name of a header: ``Row ID`` is ``row_id``, ``Sub-Category`` is ``sub_category``."""
+    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+
+
+def read_order_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All-text order lines from CSV files with a header line.
 
-    Columns are taken by position under the 21 snake-case names, so a file
-    with the delivered file's ``Row ID, Order ID, ...`` headers reads the same way.
-    ``multiline=True`` allows line breaks inside quoted fields, at the cost of
-    reading each file in a single task.  A missing path raises.
+    Columns are found by their header, in any order; further ones are left out, and a
+    missing one raises ``ValueError``.  All files under ``path`` must have the same
+    header: one that differs fails the read rather than shifting values.  Fields may
+    hold line breaks, so a file is read by one task and large deliveries should come
+    in several files; ``multiline=False`` splits files that hold none.  A missing
+    path raises.
     """
-    return (
-        spark.read.schema(RAW_SCHEMA)
-        .options(**READ_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+    headers = reader.csv(path).columns
+    if not headers:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    held = {column_of(h): h for h in reversed(headers)}
+    if missing := [c for c in ORDER_LINE_COLUMNS if c not in held]:
+        raise ValueError(f"no header for {', '.join(missing)} in {path}")
+    schema = StructType([StructField(h, StringType()) for h in headers])
+    rows = reader.schema(schema).option("enforceSchema", "false").csv(path)
+    return rows.select(*(F.col(f"`{held[c]}`").alias(c) for c in ORDER_LINE_COLUMNS))
 
 
 def append_order_csv(rows: DataFrame, folder: str) -> None:
@@ -56,7 +70,7 @@ def append_order_csv(rows: DataFrame, folder: str) -> None:
     rows.select(*ORDER_LINE_COLUMNS).write.mode("append").options(**CSV_OPTIONS).csv(folder)
 
 
-def land_raw(spark: SparkSession, source: str, target: str, multiline: bool = False) -> DataFrame:
+def land_raw(spark: SparkSession, source: str, target: str, multiline: bool = True) -> DataFrame:
     """Copy the delivered CSV into the raw zone as all-text Parquet, replacing the last copy.
 
     The source is resolved before anything is written, so a missing file fails

@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordercraft.operators.cleaning import parse_order_lines
 from ordercraft.operators.validation import validate
@@ -35,6 +36,8 @@ from ordercraft.schema import ORDER_LINE_COLUMNS, RAW_SCHEMA
 from ordercraft.sources.csv import READ_OPTIONS
 
 FEED_KEYS = ("feed_file", "arrived_at")
+#: Raw order lines with their delivery.
+FEED_SCHEMA = StructType([*RAW_SCHEMA.fields]).add("feed_file", "string").add("arrived_at", "timestamp")
 TWO_MINUTES = "2 minutes"
 
 
@@ -42,15 +45,16 @@ def read_feed_stream(
     spark: SparkSession,
     landing_root: str,
     max_files_per_trigger: int = 1000,
-    multiline: bool = False,
-    max_file_age: str = "3650d",
+    multiline: bool = True,
+    max_file_age: str = "100000d",
 ) -> DataFrame:
     """Streaming order lines (all text) with ``feed_file``, ``arrived_at`` and ``_source``.
 
     ``max_files_per_trigger`` bounds the deliveries of one micro-batch, which
     also bounds the per-batch delivery list that is broadcast.  The file
-    source remembers every path it has read for ``max_file_age`` (kept in its
-    checkpoint), so a file re-sent to the same path is not read again.
+    source remembers every path it has read (kept in its checkpoint), so a file
+    re-sent to the same path is not read again; ``max_file_age`` is so long that no
+    file is ever passed over or forgotten for its age.
     """
     root_path = urlparse(landing_root).path.rstrip("/") + "/"
     stream = (
@@ -62,7 +66,8 @@ def read_feed_stream(
         .option("maxFileAge", max_file_age)
         .csv(landing_root)
     )
-    path = F.col("_metadata.file_path")
+    # Spark gives the path as a URL; a plus sign in it is a plus sign
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substring(path, F.instr(path, F.lit(root_path)) + F.lit(len(root_path)), 1 << 30)
     return stream.select(
         *ORDER_LINE_COLUMNS,
@@ -72,10 +77,13 @@ def read_feed_stream(
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if nothing was ever written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -88,7 +96,7 @@ class DeliveryLedger:
     def counted_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
             return None  # nothing was counted before the first batch
-        seen = _read_or_none(spark, self.path)
+        seen = read_or_none(spark, self.path)
         if seen is None:
             return None
         return seen.filter(F.col("batch_id") < batch_id).select("feed_file")

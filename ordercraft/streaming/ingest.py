@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ordercraft.schema import ORDER_LINE_COLUMNS
 from ordercraft.streaming.feed import (
     FEED_KEYS,
+    FEED_SCHEMA,
     TWO_MINUTES,
     DeliveryLedger,
     counted_rows,
     read_feed_stream,
+    read_or_none,
     start_stream,
     validated_feed,
 )
@@ -77,10 +79,12 @@ def start_ingest(
 
 def ingested_rows(spark: SparkSession, sinks: FeedSinks) -> DataFrame:
     """Everything ingested so far: both sinks, with ``rejection_reasons`` and ``is_rejected``."""
-    accepted = spark.read.parquet(sinks.accepted).select(
+    accepted, rejected = read_or_none(spark, sinks.accepted), read_or_none(spark, sinks.rejected)
+    if accepted is None or rejected is None:  # nothing has arrived yet
+        none = validated_feed(spark.createDataFrame([], FEED_SCHEMA))
+        return none.select(*FEED_KEYS, *ORDER_LINE_COLUMNS, "rejection_reasons", "is_rejected")
+    accepted = accepted.select(
         *FEED_KEYS, *ORDER_LINE_COLUMNS, F.lit("").alias("rejection_reasons"), F.lit(False).alias("is_rejected")
     )
-    rejected = spark.read.parquet(sinks.rejected).select(
-        *FEED_KEYS, *ORDER_LINE_COLUMNS, "rejection_reasons", F.lit(True).alias("is_rejected")
-    )
+    rejected = rejected.select(*FEED_KEYS, *ORDER_LINE_COLUMNS, "rejection_reasons", F.lit(True).alias("is_rejected"))
     return accepted.unionByName(rejected)

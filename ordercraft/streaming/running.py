@@ -1,21 +1,12 @@
 """Running figures over the feed, current after every trigger.
 
-Two ways to keep a figure are offered.  ``start_native_figure`` is Spark's own
-streaming aggregation in complete mode: the state store holds one row per
-group and the file source never reads a path twice.  ``start_figure`` keeps
-the state itself in ``foreachBatch`` and skips re-sent files through its own
-ledger of counted deliveries, whatever the file source remembers.
-
-Each figure keeps a small state table (one row per group: reason string,
-region, month, or a single total) beside its sink.  A micro-batch aggregates
-only its own counted rows, merges them into the previous state and writes the
-new state; money stays in exact decimal sums so merging never drifts.
-
-States alternate between two slots (batch id modulo 2): batch N reads the
-slot of N - 1 and overwrites the other, so a replayed batch recomputes the
-same state from the same predecessor and changes nothing, a restart continues
-from the last committed state, and storage stays two small tables however long
-the stream runs.  A one-row pointer, written last, names the committed batch.
+``start_native_figure`` is Spark's own streaming aggregation in complete mode: the
+state store holds one row per group (reason string, region, month, or a single
+total), and the file source never reads a path twice.
+
+After every trigger the whole state is written to one of two slots (batch id
+modulo 2) and a one-row pointer, written last, names it, so readers always see a
+complete state and a replayed trigger changes nothing.
 """
 
 from __future__ import annotations
@@ -23,21 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordercraft.functions import month_key, nan_to_null, ratio_or_zero
-from ordercraft.functions.measures import SUM_TYPE
-from ordercraft.streaming.feed import (
-    TWO_MINUTES,
-    DeliveryLedger,
-    counted_rows,
-    read_feed_stream,
-    start_stream,
-    validated_feed,
-)
+from ordercraft.functions import month_key, ratio_or_zero
+from ordercraft.functions.measures import EXACT, exact_part, rest_part
+from ordercraft.streaming.feed import FEED_SCHEMA, TWO_MINUTES, read_feed_stream, read_or_none, validated_feed
 
 
 @dataclass(frozen=True)
@@ -60,19 +43,16 @@ class RunningFigure:
             return keyed.groupBy(*self.keys).agg(*aggs)
         return keyed.agg(*aggs)
 
-    def merge(self, previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
-        aggs = [F.sum(c).cast(batch.schema[c].dataType).alias(c) for c in self.state()]
-        if self.keys:
-            return both.groupBy(*self.keys).agg(*aggs)
-        return both.agg(*aggs)
-
     def present(self, state: DataFrame) -> DataFrame:
         return state.select(*self.keys, *[expr.alias(c) for c, expr in self.finish().items()])
 
 
-def _money(c: str) -> Column:
-    return F.coalesce(nan_to_null(c).try_cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))
+def _money(c: str) -> dict:
+    """State of a money sum: what a decimal holds exactly, and the rest."""
+    return {
+        c: F.coalesce(exact_part(c), F.lit(0).cast(EXACT)),
+        f"{c}_rest": F.coalesce(rest_part(c), F.lit(0.0)),
+    }
 
 
 def _count() -> Column:
@@ -80,7 +60,7 @@ def _count() -> Column:
 
 
 def _as_double(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    return F.coalesce(F.col(c).cast("double") + F.col(f"{c}_rest"), F.lit(0.0))
 
 
 def _rows() -> Column:
@@ -98,7 +78,7 @@ MARGIN_BY_REGION = RunningFigure(
     "margin_by_region",
     ("region",),
     True,
-    lambda: {"sales": _money("sales"), "profit": _money("profit")},
+    lambda: {**_money("sales"), **_money("profit")},
     lambda: {
         "sales": _as_double("sales"),
         "profit": _as_double("profit"),
@@ -109,14 +89,14 @@ MONTHLY_SALES = RunningFigure(
     "monthly_sales",
     ("month",),
     True,
-    lambda: {"sales": _money("sales")},
+    lambda: _money("sales"),
     lambda: {"sales": _as_double("sales")},
 )
 KPI_TOTALS = RunningFigure(
     "kpi_totals",
     (),
     True,
-    lambda: {"sales": _money("sales"), "profit": _money("profit"), "rows": _count()},
+    lambda: {**_money("sales"), **_money("profit"), "rows": _count()},
     lambda: {
         "total_sales": _as_double("sales"),
         "total_profit": _as_double("profit"),
@@ -160,38 +140,14 @@ class FigureSink:
     def pointer(self) -> str:
         return f"{self.root}/committed"
 
-    @property
-    def ledger(self) -> DeliveryLedger:
-        return DeliveryLedger(f"{self.root}/deliveries")
-
-    def state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The state written by ``batch_id``, None before the first batch."""
-        try:
-            return spark.read.parquet(self.slot(batch_id)).drop("version")
-        except AnalysisException:
-            return None
+    def state(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state written by ``batch_id``."""
+        return spark.read.parquet(self.slot(batch_id))
 
     def committed(self, spark: SparkSession) -> int | None:
-        try:
-            return spark.read.parquet(self.pointer).first()["batch_id"]
-        except AnalysisException:
-            return None
-
-
-def figure_batch(figure: RunningFigure, sink: FigureSink, **parse_options):
-    """The ``foreachBatch`` handler that advances ``figure`` by one micro-batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows, deliveries = counted_rows(batch, sink.ledger, batch_id)
-        delta = figure.batch_state(validated_feed(rows, **parse_options))
-        previous = sink.state(spark, batch_id - 1) if batch_id > 0 else None
-        merged = figure.merge(previous, delta)
-        merged.write.mode("overwrite").parquet(sink.slot(batch_id))
-        sink.ledger.record(deliveries, batch_id)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(sink.pointer)
-
-    return handle
+        """The last batch whose state is complete, None before the first."""
+        pointer = read_or_none(spark, self.pointer)
+        return None if pointer is None else pointer.first()["batch_id"]
 
 
 def figure_stream(spark: SparkSession, figure: RunningFigure, landing_root: str, **parse_options) -> DataFrame:
@@ -238,25 +194,9 @@ def start_native_figure(
     return writer.start()
 
 
-def start_figure(
-    spark: SparkSession,
-    figure: RunningFigure,
-    landing_root: str,
-    sink: FigureSink,
-    checkpoint: str,
-    available_now: bool = False,
-    processing_time: str = TWO_MINUTES,
-    **parse_options,
-) -> StreamingQuery:
-    """Keep ``figure`` with state kept in ``foreachBatch`` and a delivery ledger."""
-    stream = read_feed_stream(spark, landing_root)
-    handler = figure_batch(figure, sink, **parse_options)
-    return start_stream(stream, handler, checkpoint, available_now, processing_time)
-
-
 def current_figure(spark: SparkSession, figure: RunningFigure, sink: FigureSink) -> DataFrame:
-    """The latest committed state, with the figure's derived columns."""
+    """The latest committed figure; before any delivery, what it is over no rows."""
     committed = sink.committed(spark)
     if committed is None:
-        raise RuntimeError(f"no batch of {figure.name} has been committed under {sink.root}")
+        return figure.present(figure.batch_state(validated_feed(spark.createDataFrame([], FEED_SCHEMA))))
     return figure.present(sink.state(spark, committed))

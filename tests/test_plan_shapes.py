@@ -23,7 +23,7 @@ def test_month_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(jobs.kpi_summary(spark, sf_small, DashboardFilter(region="West", month="2024-03")))
     pushed = re.search(r"PushedFilters: \[(.*)\]", plan).group(1)
     assert "GreaterThanOrEqual(order_date,2024-03-01)" in pushed
-    assert "LessThan(order_date,2024-04-01)" in pushed and "EqualTo(region,West)" in pushed
+    assert "LessThanOrEqual(order_date,2024-03-31)" in pushed and "EqualTo(region,West)" in pushed
     (schema,) = _read_schemas(plan)
     assert "product_name" not in schema and "ship_mode" not in schema
 

@@ -47,7 +47,7 @@ def test_month_filter_and_invalid_month(lines):
     assert reports.kpi_summary(lines, DashboardFilter(month="2024-03")).first().total_orders == 2
     assert reports.kpi_summary(lines, DashboardFilter(month="2024-3")).first().total_orders == 0
     assert reports.kpi_summary(lines, DashboardFilter(month="")).first().total_orders == 4
-    assert month_bounds("2024-12") == (D(2024, 12, 1), D(2025, 1, 1))
+    assert month_bounds("2024-12") == (D(2024, 12, 1), D(2024, 12, 31))
     assert month_bounds("2024-13") is None
 
 

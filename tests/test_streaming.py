@@ -100,27 +100,7 @@ def test_replayed_batch_and_ledger(spark, workdir):
     assert [r[0].replace(tzinfo=None) for r in c_rows] == [_t(3).replace(tzinfo=None)]
 
 
-@pytest.mark.parametrize("figure", [running.QUALITY_COUNTS, running.MARGIN_BY_REGION, running.MONTHLY_SALES, running.KPI_TOTALS])
-def test_running_figures_equal_batch(spark, workdir, figure):
-    landing, sink = f"{workdir}/in", running.FigureSink(f"{workdir}/sink")
-    for phase in (FIRST, SECOND):
-        for name, when, lines in phase:
-            _deliver(landing, name, when, lines)
-        running.start_figure(spark, figure, landing, sink, f"{workdir}/ckpt", available_now=True).awaitTermination()
-    got = running.current_figure(spark, figure, sink)
-    batch = _expected_batch(spark, FIRST + SECOND)
-    want = figure.present(figure.batch_state(batch))
-    assert sorted(got.collect()) == sorted(want.collect())
-    # replaying the last batch rewrites the same version
-    handle = running.figure_batch(figure, sink)
-    before = sorted(running.current_figure(spark, figure, sink).collect())
-    last = sink.committed(spark)
-    replay = _static_batch(spark, SECOND)
-    handle(replay, last)
-    assert sorted(running.current_figure(spark, figure, sink).collect()) == before
-
-
-@pytest.mark.parametrize("figure", [running.QUALITY_COUNTS, running.MARGIN_BY_REGION, running.MONTHLY_SALES, running.KPI_TOTALS])
+@pytest.mark.parametrize("figure", [running.QUALITY_COUNTS, running.MARGIN_BY_REGION, running.MONTHLY_SALES, running.KPI_TOTALS, running.LATE_ROWS])
 def test_native_figures_equal_batch(spark, workdir, figure):
     landing, sink = f"{workdir}/in", running.FigureSink(f"{workdir}/sink")
     for phase in (FIRST, SECOND):
@@ -143,3 +123,17 @@ def test_timer_trigger_processes_waiting_files(spark, workdir):
     finally:
         query.stop()
     assert ingest.ingested_rows(spark, sinks).count() == sum(len(lines) for _, _, lines in FIRST)
+
+
+def test_nothing_delivered_yet(spark, workdir):
+    total = running.current_figure(spark, running.KPI_TOTALS, running.FigureSink(f"{workdir}/none"))
+    assert [tuple(r) for r in total.collect()] == [(0.0, 0.0, 0, 0.0)]
+    assert running.current_figure(spark, running.MARGIN_BY_REGION, running.FigureSink(f"{workdir}/none")).count() == 0
+    assert ingest.ingested_rows(spark, ingest.FeedSinks(f"{workdir}/none")).count() == 0
+
+
+def test_names_with_spaces_and_signs_are_kept(spark, workdir):
+    landing, sinks = f"{workdir}/in coming", ingest.FeedSinks(f"{workdir}/sink")
+    _deliver(landing, "a b+c.csv", _t(1), [_line(1)])
+    ingest.start_ingest(spark, landing, sinks, f"{workdir}/ckpt", available_now=True).awaitTermination()
+    assert [r[0] for r in ingest.ingested_rows(spark, sinks).select("feed_file").collect()] == ["a b+c.csv"]
