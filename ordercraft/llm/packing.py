@@ -1,7 +1,7 @@
 """Packing tokenised documents into fixed-length training sequences.
 
-A document fills whole sequences first; what is left of it, shorter than a sequence,
-is combined with other documents' remainders by Karmarkar-Karp differencing: partial
+A document fills whole sequences first.  What is left of it, cut in two if longer than
+half a sequence because small pieces balance better, is combined with other documents' by Karmarkar-Karp differencing: partial
 partitions are merged large sums to small until every window holds nearly the same
 number of tokens, and the number of windows rises as long as one is over capacity.
 """
@@ -128,9 +128,10 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end_id: int
                 for start in range(0, whole, length):
                     done.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total, sequence, 0))
                     sequence += 1
-                if whole < total:
-                    left.append((doc_id, whole, ids[4 * whole:], total))
-                if len(left) == GROUP:
+                half = -(-(total - whole) // 2) if total - whole > length // 2 else length
+                for start in range(whole, total, half):
+                    left.append((doc_id, start, ids[4 * start:4 * min(start + half, total)], total))
+                if len(left) >= GROUP:
                     combine()
                 if len(done) >= GROUP:
                     yield out()

@@ -89,11 +89,13 @@ def _deviation(value: Column) -> Column:
         serial = product / ((size * size - 1) / 12) / F.sqrt(n - 1)
         return F.pow(F.greatest(evenness, F.lit(0.0)), 2) + F.pow(runs, 2) + F.pow(serial, 2)
 
-    parts = F.struct(
-        F.length(bare).alias("n"), F.length(alphabet).alias("size"),
-        F.transform(F.split(bare, ""), lambda c: F.instr(alphabet, c) - 1).alias("codes"),
-    )
-    one = F.element_at(F.transform(F.array(parts), figures), 1)
+    # each step is bound to a name by transform(), so that it is worked out once per run
+    named = F.array(F.struct(bare.alias("bare"), alphabet.alias("alphabet")))
+    parts = F.transform(named, lambda x: F.struct(
+        F.length(x["bare"]).alias("n"), F.length(x["alphabet"]).alias("size"),
+        F.transform(F.split(x["bare"], ""), lambda c: F.instr(x["alphabet"], c) - 1).alias("codes"),
+    ))
+    one = F.element_at(F.transform(parts, figures), 1)
     return F.when(F.length(bare) > 1, one).otherwise(F.lit(float("inf")))
 
 
