@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ordercraft.llm.shared import labelled
+from ordercraft.llm.shared import known_labels
 
 #: Character classes by byte of the UTF-8 text: lower case, upper case, digits, white
 #: space, full stops and commas, other ASCII signs, bytes of other characters.
@@ -96,15 +96,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Q
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, d + 1, d + 1))
         for batch in batches:
-            rows = np.array([[1.0, *text_statistics(t)] for t in batch["text"]]).reshape(-1, d + 1)
+            rows = np.array([[1.0, *s] for s in batch["statistics"]]).reshape(-1, d + 1)
             for k in (0, 1):
                 own = rows[batch["label"].to_numpy() == k]
                 total[k] += own.T @ own
         if total[:, 0, 0].any():
             yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
+    @F.pandas_udf("array<double>")
+    def statistics(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_statistics(t) for t in texts], dtype=object)
+
+    # a dozen numbers per document meet the labels, not the texts
+    described = docs.select("doc_id", statistics("text").alias("statistics"))
     cells = (
-        labelled(docs, labels, "quality").select("text", "label")
+        described.join(known_labels(labels, "quality"), "doc_id").select("statistics", "label")
         .mapInPandas(moments, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
     )
     total = np.zeros(2 * (d + 1) ** 2)

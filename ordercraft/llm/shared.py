@@ -26,20 +26,24 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_OF == 0
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int | None = None) -> DataFrame:
-    """(doc_id, text, label) of the documents to learn from: labelled 0 or 1 and not held out.
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of the documents to learn from: labelled 0 or 1 and not held out.
 
-    A document labelled several times counts once, with its largest label.  With
-    ``most``, at most that many documents are taken, those whose numbers have the
-    smallest hashes, so that the choice is the same on every run.
+    A document labelled several times counts once, with its largest label.
     """
-    known = (
+    return (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out())
         .groupBy("doc_id").agg(F.max("label").alias("label"))
     )
-    if most is not None:
-        known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``most`` documents to learn from.
+
+    Those whose numbers have the smallest hashes are taken, the same on every run.
+    """
+    known = F.broadcast(known_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
 
 
