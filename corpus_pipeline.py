@@ -13,7 +13,7 @@ from ordercraft.llm import jobs
 from ordercraft.llm.mixing import copies, expected_tokens, fit_mix
 from ordercraft.llm.packing import pack_documents
 from ordercraft.llm.secret_scan import mask_secrets, randomness_limits
-from ordercraft.llm.shared import table
+from ordercraft.llm.shared import table, written
 from ordercraft.llm.simhash import near_duplicates
 from ordercraft.llm.toxicity import fit_toxicity, toxicity
 from ordercraft.sources.scratch import run_folder
@@ -26,9 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest number of each group of near-duplicates."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    """Keep the document with the smallest number of each group of near-duplicates.
+
+    Documents are told apart by number and text, so a number that two texts share costs
+    neither its place, and of rows that repeat both only one stays.
+    """
+    own, mark = F.struct("doc_id", F.xxhash64("text").alias("text")), "near-duplicate mark"
+    found = near_duplicates(docs.select(own.alias("doc_id"), "text")).groupBy("doc_id", "component_id").count()
+    first = F.col("doc_id") == F.col("component_id")
+    # written, so that Spark broadcasts the exceptions if they are few and texts stay in place
+    odd = written(found.where(~first | (F.col("count") > 1)).select(F.col("doc_id").alias(mark), first.alias("first")), "near-duplicates")
+    marked = docs.withColumn(mark, own)
+    repeated = marked.join(odd.where("first"), mark, "left_semi").dropDuplicates([mark])
+    return marked.join(odd, mark, "left_anti").unionByName(repeated).drop(mark)
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

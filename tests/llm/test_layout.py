@@ -93,6 +93,16 @@ def test_mixing_odd_documents(spark):
     assert fit_mix(docs.limit(0).select(expected), {"en": 1.0, "de": 1.0}).steps == []
 
 
+def test_one_of_each_group_stays_though_numbers_repeat(spark, sf_small):
+    rows = [(1, "one and the same text"), (2, "One and the same  text"), (2, "of its own"), (2, "of its own"), (None, "without number"), (None, None), (4, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), sf_small)
+    assert kept.columns == ["doc_id", "text", "shard", "lang"]
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in kept.collect()) == [
+        ("1", "one and the same text"), ("2", "of its own"), ("None", "None"), ("None", "without number"),
+    ]
+    assert corpus_pipeline.drop_near_duplicates(spark, documents(spark, []), sf_small).count() == 0
+
+
 def test_pipeline_stages_take_effect(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("n", F.lit("extra"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
