@@ -42,8 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one Parquet row group scans in a single task, and
     every narrow step after it (parsing, scoring, partial aggregation) would
-    run on one core.  A large table already has more splits than cores and
-    passes through unchanged, so this never adds a shuffle at scale.
+    run on one core.  A table with at least one split per core passes through
+    unchanged; one with fewer is shuffled once to put all cores to work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -117,11 +117,6 @@ def coerce_model_features(spark, folder):
 
 # Load job figures over raw lines --------------------------------------------
 
-def sales_validation(spark, folder):
-    """Every raw line parsed and validated, as the load job splits them."""
-    return validated_lines(raw_lines(spark, folder))
-
-
 def quality_rates(spark, folder):
     return quality.quality_rates(validated_lines(raw_lines(spark, folder)))
 
@@ -284,12 +279,17 @@ def anomaly_labels(spark, folder):
     return IsolationForest().label(complete_rows(spark, folder, heavy=True))
 
 
+def _labelled_measures(spark, folder):
+    """Labels beside the model's columns alone, so that no others are staged."""
+    return IsolationForest().label(complete_rows(spark, folder, heavy=True).select(*FEATURES, TARGET))
+
+
 def anomaly_count(spark, folder):
-    return anomaly_ops.anomaly_count(anomaly_labels(spark, folder))
+    return anomaly_ops.anomaly_count(_labelled_measures(spark, folder))
 
 
 def anomaly_points(spark, folder):
-    return anomaly_ops.anomaly_points(anomaly_labels(spark, folder))
+    return anomaly_ops.anomaly_points(_labelled_measures(spark, folder))
 
 
 def inlier_rows(spark, folder):

@@ -66,27 +66,6 @@ class DashboardFilter:
         return df.filter(self.condition(date_column))
 
 
-def filter_dimensions(
-    df: DataFrame,
-    category: str | None = None,
-    region: str | None = None,
-    segment: str | None = None,
-) -> DataFrame:
-    """Rows equal to every chosen category, region and segment."""
-    return DashboardFilter(category, region, segment).apply(df)
-
-
-def filter_month(
-    df: DataFrame,
-    month: str | None = None,
-    category: str | None = None,
-    region: str | None = None,
-    segment: str | None = None,
-) -> DataFrame:
-    """Rows ordered in one calendar month, combined with the dimension filters."""
-    return DashboardFilter(category, region, segment, month).apply(df)
-
-
 def filter_nulls(df: DataFrame, column: str, keep_missing: bool = True) -> DataFrame:
     """Rows whose ``column`` is missing (NULL, or NaN for floating point), or the rest."""
     col = F.col(column)

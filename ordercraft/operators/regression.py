@@ -9,7 +9,6 @@ Predictions and errors are then plain column expressions.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,8 +110,3 @@ def train_rmse(df: DataFrame, fit: LinearFit, target: str = TARGET) -> DataFrame
         F.sqrt(F.avg(residual * residual)).alias("train_rmse"),
         F.count(F.lit(1)).alias("rows"),
     )
-
-
-def rmse_value(df: DataFrame, fit: LinearFit, target: str = TARGET) -> float | None:
-    value = train_rmse(df, fit, target).first()["train_rmse"]
-    return None if value is None or math.isnan(value) else float(value)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordercraft.functions import first_by, money_sum, month_key, nan_to_null, ratio_or_zero, zero_if_null
 from ordercraft.operators.filters import DashboardFilter
 from ordercraft.operators.ranking import top_k
+from ordercraft.sources.scratch import staged
 
 NO_FILTER = DashboardFilter()
 
@@ -244,14 +245,13 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 def customer_table(lines: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` customers with gender, age, newsletter and voucher of their latest profile.
 
-    Profiles are first cut down to the ``k`` ranked customers with a broadcast
-    semi-join (the ranked side holds exactly ``k`` rows), so only their rows
-    are aggregated.
+    The ranked customers are staged, so the lines are aggregated once.  Profiles are
+    first cut down to those customers, so only their rows are aggregated.
     """
-    ranked = top_customers(lines, k).select(
+    ranked = staged(top_customers(lines, k).select(
         "rank", "customer_id", "customer_name", "total_revenue", "purchases", "avg_purchase_value"
-    )
-    wanted = profiles.join(F.broadcast(ranked.select("customer_id")), "customer_id", "left_semi")
+    ), "top-customers")
+    wanted = profiles.join(ranked.select("customer_id"), "customer_id", "left_semi")
     return ranked.join(latest_profiles(wanted), "customer_id", "left").select(
         "rank",
         "customer_id",

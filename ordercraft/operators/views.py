@@ -8,8 +8,8 @@ views x lines, so the work runs in three steps instead:
    four dimensions (plus the product or customer a figure needs), with
    partial sums, counts and first-row keys, so the next step never touches
    order lines;
-2. the cells are rolled up with ``GROUPING SETS``, one set per *filter
-   pattern* (which dimensions a view sets), merging the partials;
+2. the cells are merged per *filter in use*: a cell is kept for the filter
+   patterns (which dimensions a view sets) under which some view selects it;
 3. each view joins its pattern's rows on the values it sets; an unset
    dimension is aggregated away and matches as NULL <=> NULL.
 
@@ -48,12 +48,6 @@ def normalise_views(views: DataFrame) -> DataFrame:
     return out.withColumn("_pattern", _bits(lambda d: F.col(_key(d)).isNotNull()))
 
 
-# Every filter pattern: which of the four dimensions a view sets.  The cells
-# are already aggregated, so rolling them up for all 16 costs little and keeps
-# the plan free of a driver-side look at the views.
-ALL_PATTERNS = tuple(range(1 << len(DIMENSIONS)))
-
-
 def _cells(lines: DataFrame, extra_keys: dict[str, Column], partials: list[Column]) -> DataFrame:
     """Lines aggregated to one row per dimension combination and extra key."""
     keys = {_key(d): (month_key("order_date") if d == "month" else F.col(d)) for d in DIMENSIONS}
@@ -62,17 +56,19 @@ def _cells(lines: DataFrame, extra_keys: dict[str, Column], partials: list[Colum
     return grouped.agg(*partials) if partials else grouped.agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _rolled(cells: DataFrame, patterns: list[int], extra_keys: tuple[str, ...], merges: list[Column]) -> DataFrame:
-    sets = [
-        [F.col(_key(d)) for i, d in enumerate(DIMENSIONS) if p & (1 << i)] + [F.col(k) for k in extra_keys]
-        for p in patterns
-    ]
-    cols = [F.col(_key(d)) for d in DIMENSIONS] + [F.col(k) for k in extra_keys]
-    grouped = cells.groupingSets(sets, *cols).agg(
-        *merges, *[F.grouping(_key(d)).alias(f"_g_{d}") for d in DIMENSIONS]
-    )
-    pattern = _bits(lambda d: F.col(f"_g_{d}") == 0)
-    return grouped.withColumn("_pattern", pattern).drop(*[f"_g_{d}" for d in DIMENSIONS])
+def _rolled(cells: DataFrame, norm: DataFrame, extra_keys: tuple[str, ...], merges: list[Column]) -> DataFrame:
+    """Cells merged to one row per filter in use and extra key.
+
+    Each cell is offered to every pattern, and the semi-join keeps it only where some
+    view has that filter, so cells nobody asks for are dropped before the shuffle.
+    """
+    keys = ["_pattern", *[_key(d) for d in DIMENSIONS]]
+    every = F.explode(F.array(*[F.lit(p) for p in range(1 << len(DIMENSIONS))]))
+    offered = cells.withColumn("_pattern", every).withColumns({
+        _key(d): F.when(F.col("_pattern").bitwiseAND(F.lit(1 << i)) != 0, F.col(_key(d))) for i, d in enumerate(DIMENSIONS)
+    })
+    wanted = _match(offered, norm.select(*keys).distinct(), "left_semi")
+    return wanted.groupBy(*keys, *extra_keys).agg(*merges)
 
 
 def _match(norm: DataFrame, grouped: DataFrame, how: str) -> DataFrame:
@@ -95,17 +91,16 @@ def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
     measures.  The two rolled tables meet on their group keys.
     """
     norm = normalise_views(views)
-    patterns = ALL_PATTERNS
     sums = _rolled(
         _cells(lines, {}, [*money_partials("sales", "_s"), *money_partials("profit", "_p"),
                            F.count(F.lit(1)).alias("_n")]),
-        patterns,
+        norm,
         (),
         [_money("_s").alias("total_sales"), _money("_p").alias("total_profit"), F.sum("_n").alias("total_orders")],
     )
     customers = _rolled(
         _cells(lines, {"_customer": F.col("customer_id")}, []),
-        patterns,
+        norm,
         (),
         [F.count_distinct("_customer").alias("unique_customers")],
     )
@@ -130,11 +125,10 @@ def view_kpis(views: DataFrame, lines: DataFrame) -> DataFrame:
 def view_margin_by_region(views: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales, profit and margin per view and region present among its rows."""
     norm = normalise_views(views)
-    patterns = ALL_PATTERNS
     cells = _cells(
         lines, {"_region": F.col("region")}, [*money_partials("sales", "_s"), *money_partials("profit", "_p")]
     )
-    rolled = _rolled(cells, patterns, ("_region",), [_money("_s").alias("sales"), _money("_p").alias("profit")])
+    rolled = _rolled(cells, norm, ("_region",), [_money("_s").alias("sales"), _money("_p").alias("profit")])
     return _match(norm, rolled, "inner").select(
         F.col("v.view_id").alias("view_id"),
         F.col("g._region").alias("region"),
@@ -151,7 +145,6 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     only the first ``k`` of a group meet the views that ask for it.
     """
     norm = normalise_views(views)
-    patterns = ALL_PATTERNS
     first = F.struct(null_last_key("row_id", "category").alias("k"), F.col("category").alias("v"))
     cells = _cells(
         lines,
@@ -165,7 +158,7 @@ def view_top_products(views: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     )
     rolled = _rolled(
         cells,
-        patterns,
+        norm,
         ("_product",),
         [
             F.min("_first")["v"].alias("category"),

@@ -49,4 +49,17 @@ def test_profiles_are_cut_by_a_broadcast_semi_join(spark, sf_small):
 def test_view_figures_never_pair_views_with_lines(spark, sf_small):
     plan = _plan(jobs.view_kpis(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "Expand" in plan
+    # cells that no view asks for are dropped before they are shuffled and merged
+    assert "LeftSemi" in plan and plan.index("LeftSemi") < plan.index("count(distinct")
+
+
+def test_customer_table_aggregates_the_lines_once(spark, sf_small):
+    plan = _plan(jobs.customer_table(spark, sf_small))
+    assert "warehouse_lines" not in plan and "customer_profiles" in plan
+
+
+def test_anomaly_figures_stage_only_their_columns(spark, sf_small):
+    (schema,) = _read_schemas(_plan(jobs.anomaly_count(spark, sf_small)))
+    assert schema == "_score:double"
+    (schema,) = _read_schemas(_plan(jobs.anomaly_points(spark, sf_small)))
+    assert "order_id" not in schema
