@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import anomaly as anomaly_ops
-from ordercraft.operators import deliveries, quality, reports, views
+from ordercraft.operators import cube, deliveries, history, quality, reports, views
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import coerce_features, drop_incomplete, parse_order_lines
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
@@ -24,7 +24,8 @@ from ordercraft.operators.regression import fit_least_squares, predict, train_rm
 from ordercraft.operators.validation import validate
 from ordercraft.plans.load import run_sales_load, validated_lines
 from ordercraft.plans.model import run_profit_model
-from ordercraft.schema import ACCEPTED_TABLE, FEATURES, PREDICTIONS_TABLE, REJECTED_TABLE, TARGET
+from ordercraft.plans.recovery import run_recovery
+from ordercraft.schema import ACCEPTED_TABLE, CUBE_TABLE, FEATURES, PREDICTIONS_TABLE, REJECTED_TABLE, TARGET
 from ordercraft.sources.scratch import run_folder
 from ordercraft.sources.tables import ParquetStore, TableStore
 from ordercraft import functions as fn
@@ -330,6 +331,18 @@ def sink_predictions(spark, folder, store: TableStore | None = None):
     return store.read(spark, PREDICTIONS_TABLE)
 
 
+def recover_rejected_lines(spark, folder, store: TableStore | None = None):
+    """Run the recovery job on the feed; returns every line it read again."""
+    return run_recovery(spark, table(spark, folder, "feed_rows"), _store(spark, store))
+
+
+def dashboard_cube(spark, folder, store: TableStore | None = None):
+    """Replace the table of headline figures that the dashboard reads, and return it."""
+    store = _store(spark, store)
+    store.write(cube.dashboard_cube(warehouse(spark, folder, heavy=True)), CUBE_TABLE)
+    return store.read(spark, CUBE_TABLE)
+
+
 def month_filter(spark, folder, filt: DashboardFilter = DashboardFilter()):
     return filt.apply(warehouse(spark, folder))
 
@@ -340,6 +353,20 @@ def accepted_margin_by_region(spark, folder):
     return reports.margin_by_region(validated.filter(~F.col("is_rejected")))
 
 
+# Order history ---------------------------------------------------------------------------
+
+def customer_cohorts(spark, folder):
+    return history.customer_cohorts(warehouse(spark, folder))
+
+
+def products_bought_together(spark, folder):
+    return history.products_bought_together(warehouse(spark, folder))
+
+
+def branch_forecast(spark, folder):
+    return history.branch_forecast(warehouse(spark, folder))
+
+
 # Feed and profile checks ------------------------------------------------------------------
 
 def late_feed_rows(spark, folder, days: int = 7):

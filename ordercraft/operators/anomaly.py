@@ -231,15 +231,21 @@ class IsolationForest:
         model = model or self.fit(complete)
         if model.sample_size == 0:
             return complete.withColumn(name, F.lit(1).cast("int"))
+        scored, cut = self.scored(complete, model, staging)
+        flag = F.when(F.col("_score") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")
+        return scored.withColumn(name, flag).drop("_score")
+
+    def scored(
+        self, complete: DataFrame, model: IsolationForestModel, staging: str | None = None
+    ) -> tuple[DataFrame, float]:
+        """``complete`` as staged with its ``_score``, and the score above which a row is an anomaly."""
         spark = complete.sparkSession
         staging = staging or run_folder(spark, "isolation-scores")
         score_stats = Observation("isolation_scores")
         scored_rows = complete.withColumn("_score", model.score_column(spark))
         scored_rows.observe(score_stats, *stats_columns("_score")).write.mode("overwrite").parquet(staging)
         scored = spark.read.parquet(staging)
-        cut = nearest_rank_percentile(scored, "_score", 1.0 - self.contamination, stats=score_stats.get)
-        flag = F.when(F.col("_score") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")
-        return scored.withColumn(name, flag).drop("_score")
+        return scored, nearest_rank_percentile(scored, "_score", 1.0 - self.contamination, stats=score_stats.get)
 
 
 NODE_SCHEMA_COLUMNS = [part.strip().split(" ")[0] for part in NODE_SCHEMA.split(",")]

@@ -65,3 +65,5 @@ ACCEPTED_TABLE = "sales_data"
 REJECTED_TABLE = "sales_data_rejected"
 BREAKDOWN_TABLE = "sales_data_rejection_reasons"
 PREDICTIONS_TABLE = "sales_with_predictions"
+# Headline figures per dashboard selection.
+CUBE_TABLE = "dashboard_cube"

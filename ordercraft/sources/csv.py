@@ -8,6 +8,7 @@ schema and parsed later by explicit expressions.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ def read_order_csv(spark: SparkSession, path: str, multiline: bool = True) -> Da
     return rows.select(*(F.col(f"`{held[c]}`").alias(c) for c in ORDER_LINE_COLUMNS))
 
 
+def collect_order_csv(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+    """All order lines of several sources, each with its own column order, repeats kept."""
+    return reduce(DataFrame.unionByName, (read_order_csv(spark, path, multiline) for path in paths))
+
+
 def append_order_csv(rows: DataFrame, folder: str) -> None:
     """Append rows as new CSV files, each with a header, in the raw column order.
 
