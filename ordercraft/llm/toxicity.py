@@ -20,6 +20,8 @@ from ordercraft.llm.shared import labelled
 
 #: ASCII characters that are neither letters nor digits part words.
 _PARTS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+#: A word has the value 1, a pair of words this: pairs are many, and most say nothing.
+PAIR_VALUE = 0.4
 
 
 @dataclass(frozen=True)
@@ -28,24 +30,28 @@ class FtrlSettings:
     features fall into ``2 ** bits`` buckets and at most ``examples`` labelled
     documents are learned from, each seen ``passes`` times."""
 
-    alpha: float = 2.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 3.0
-    l2: float = 0.1
+    l1: float = 2.0
+    l2: float = 0.01
     bits: int = 20
     examples: int = 20_000
-    passes: int = 1
+    passes: int = 2
 
 
-def feature_buckets(text: str, bits: int) -> np.ndarray:
-    """Buckets of a text's words, word pairs and pairs with one word between, repeats included."""
+def text_features(text: str, bits: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text's words, word pairs and pairs with one word between, and
+    their values; given ``weights``, only buckets of non-zero weight."""
     words = text.lower().encode("utf-8", "replace").translate(_PARTS).split()
     one = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     with np.errstate(over="ignore"):
         spread = one * np.uint64(0x9E3779B97F4A7C15)
         pairs = (spread[:-1] ^ (one[1:] + np.uint64(1))) * np.uint64(0xC2B2AE3D27D4EB4F)
         skips = (spread[:-2] ^ (one[2:] + np.uint64(2))) * np.uint64(0x165667B19E3779F9)
-    return (np.concatenate((spread, pairs, skips)) >> np.uint64(64 - bits)).astype(np.int64)
+    buckets = (np.concatenate((spread, pairs, skips)) >> np.uint64(64 - bits)).astype(np.int64)
+    place = np.arange(len(buckets)) if weights is None else np.flatnonzero(weights[buckets])
+    buckets, first = np.unique(buckets[place], return_index=True)
+    return buckets, np.where(place[first] < len(words), 1.0, PAIR_VALUE)
 
 
 class Ftrl:
@@ -65,11 +71,11 @@ class Ftrl:
         rate = (s.beta + np.sqrt(self.n[at])) / s.alpha + s.l2
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / rate)
 
-    def learn(self, buckets: np.ndarray, label: int) -> None:
-        """One step on a text with the distinct ``buckets``."""
-        at = np.append(buckets, len(self.z) - 1)
+    def learn(self, buckets: np.ndarray, values: np.ndarray, label: int) -> None:
+        """One step on a text with these features."""
+        at, values = np.append(buckets, len(self.z) - 1), np.append(values, 1.0)
         w = self.weights(at)
-        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+        gradient = (1 / (1 + np.exp(-np.clip(w @ values, -35, 35))) - label) * values
         n = self.n[at]
         grown = n + gradient**2
         self.z[at] += gradient - (np.sqrt(grown) - np.sqrt(n)) / self.settings.alpha * w
@@ -92,9 +98,8 @@ class ToxicityModel:
 
     def score(self, text: str | None, table: np.ndarray) -> float:
         """Probability that ``text`` is toxic; a feature counts once however often it occurs."""
-        at = feature_buckets(text or "", self.bits)
-        at = np.unique(at[table[at] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.intercept + table[at].sum(dtype=np.float64), -35, 35))))
+        at, values = text_features(text or "", self.bits, table)
+        return float(1 / (1 + np.exp(-np.clip(self.intercept + table[at] @ values, -35, 35))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings()) -> ToxicityModel:
@@ -108,10 +113,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = Ftrl(settings)
         for batch in batches:
-            seen = [np.unique(feature_buckets(t, settings.bits)) for t in batch["text"]]
+            seen = [text_features(t, settings.bits) for t in batch["text"]]
             for _ in range(settings.passes):
-                for buckets, label in zip(seen, batch["label"]):
-                    model.learn(buckets, label)
+                for features, label in zip(seen, batch["label"]):
+                    model.learn(*features, label)
         w = model.weights(np.arange(len(model.z)))
         at = np.flatnonzero(w)
         yield pd.DataFrame({"bucket": at, "weight": w[at]})
