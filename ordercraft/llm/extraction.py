@@ -1,14 +1,14 @@
 """Main text of web pages, with templates deduced from pages of the same host.
 
-Markup and fixed texts that a host's pages share are its template.  A token is an
-element with its place among the containers around it, or a text at such a place; all
-tokens that occur equally often in the same pages form one equivalence class.  Two
-tokens are compared by one number, the sum over pages of the page's hash times the
-token's count, so classes follow from sums and no occurrence vector is ever gathered.
-A class is valid if at least half of the host's pages have it.  Nested, the valid
-classes are the template, and what it leaves open are slots: the text is that of the
-slots in the article.  Where a page marks no article, it is the place in the template
-that holds most text over all pages of the host.
+Texts that a host's pages share are its template.  A token is a text with the elements
+around it; all tokens that occur equally often in the same pages form one equivalence
+class.  Two tokens are compared by one number, the sum over pages of the page's hash
+times the token's count, so classes follow from sums and no occurrence vector is ever
+gathered.  A class is valid if at least half of the host's pages have it, and these are
+not all copies of one page.  What the valid classes leave open are a page's slots.
+
+The text is that of the slots in the container with most text.  Elements marked as article or main narrow the choice where they
+hold most of the open text.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 import html as markup
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ordercraft.llm.shared import written
 
@@ -51,23 +52,44 @@ ASIDE_NAMES = frozenset(
 LEAST_PAGES = 4
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, str]]:
-    """(place, in an article, text) of every block of text outside menus, adverts and the like.
+class Block(NamedTuple):
+    """A block of text with the names and the numbers of the containers around it."""
 
-    A place names the containers around the block.  White space is not yet collapsed.
-    Unclosed and wrongly nested elements end with the container around them.
+    place: str
+    holders: tuple[int, ...]
+    article: bool
+    title: bool
+    text: str
+
+
+class _Container(NamedTuple):
+    tag: str
+    place: str
+    holders: tuple[int, ...]
+    article: bool
+    aside: bool
+
+
+_OUTSIDE = _Container("", "", (), False, False)
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Every block of text outside menus, adverts and the like.
+
+    White space is not yet collapsed.  Unclosed and wrongly nested elements end with the
+    container around them.
     """
-    found: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, place, in an article, set aside
+    found: list[Block] = []
+    stack: list[_Container] = []
     parts: list[str] = []
-    here, at = ("", "", False, False), 0
+    here, at, title = _OUTSIDE, 0, False
 
     def close() -> None:
         if parts:
             text = "".join(parts)
             parts.clear()
-            if not here[3] and not text.isspace():
-                found.append((here[1], here[2], text))
+            if not here.aside and not text.isspace():
+                found.append(Block(here.place, here.holders, here.article, title, text))
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
@@ -79,26 +101,27 @@ def page_blocks(html: str) -> list[tuple[str, bool, str]]:
         tag = tag.lower()
         if tag not in INLINE:
             close()
+            title = tag == "h1" and not token[2]
         if token[2]:
-            if any(x[0] == tag for x in stack):
-                while stack.pop()[0] != tag:
+            if any(x.tag == tag for x in stack):
+                while stack.pop().tag != tag:
                     pass
-                here = stack[-1] if stack else ("", "", False, False)
+                here = stack[-1] if stack else _OUTSIDE
             continue
-        names = " ".join(sorted(" ".join(filter(None, x[1:])) for x in _NAMES.findall(token[4]))).lower() if token[4] else ""
-        aside = tag in ASIDE or bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        names = " ".join(" ".join(filter(None, x[1:])) for x in _NAMES.findall(token[4])).lower().split() if token[4] else ()
+        aside = tag in ASIDE or bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", " ".join(names))))
         if tag == "body":
             stack.clear()
-            here = ("", "", False, False)
-        elif stack and stack[-1][0] == tag and tag in ("p", "li"):
+            here = _OUTSIDE
+        elif stack and stack[-1].tag == tag and tag in ("p", "li"):
             stack.pop()
-            here = stack[-1] if stack else ("", "", False, False)
+            here = stack[-1] if stack else _OUTSIDE
         if tag in CONTAINERS or aside and tag not in ("br", "hr", "img", "input", "meta", "link"):
             if aside and tag in INLINE:
                 close()
-            article = here[2] or tag in ("article", "main") or "main" in names.split()
-            aside = here[3] or aside or tag == "header" and not article
-            here = (tag, f"{here[1]}/{tag}.{names}" if names else f"{here[1]}/{tag}", article, aside)
+            article = here.article or tag in ("article", "main") or "main" in names
+            aside = here.aside or aside or tag == "header" and not article
+            here = _Container(tag, f"{here.place}/{tag}", (*here.holders, at), article, aside)
             stack.append(here)
     parts.append(html[at:])
     close()
@@ -109,65 +132,65 @@ def _clean(text: str) -> str:
     return " ".join((markup.unescape(text) if "&" in text else text).split())
 
 
-def _text_key(place: str, text: str) -> str:
-    return f"{place}\n{zlib.crc32(_clean(text).encode('utf-8', 'replace'))}"
+def _text_key(block: Block) -> str:
+    return f"{block.place}\n{zlib.crc32(_clean(block.text).encode('utf-8', 'replace'))}"
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, main, fixed): the place of the main text on pages without a marked article,
-    and the fixed texts of the template.  ``pages`` has host and html."""
+    """(host, fixed): the fixed texts of each host's template.  ``pages`` has host and html."""
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
+            sums: dict[tuple, list[int]] = {}
             for host, html in zip(batch["host"], batch["html"]):
                 page = zlib.crc32(html.encode("utf-8", "replace"))
-                counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-                for place, article, text in page_blocks(html):
-                    for token in (place,) if article else (place, _text_key(place, text)):
-                        counts[token][0] += 1
-                        counts[token][1] += len(text) if token is place and not article else 0
-                # a page's containers occur once per class, however many blocks they hold
-                for token, (count, chars) in [("", (1, 0)), *counts.items()]:
-                    own = sums[host, token]
-                    own[0] += page * (count if "\n" in token else 1)
+                for token, count in Counter(map(_text_key, page_blocks(html))).items():
+                    own = sums.setdefault((host, token), [0, 0, page, page])
+                    own[0] += page * count
                     own[1] += 1
-                    own[2] += chars
-            rows = [(*k, v[0] % (1 << 62), v[1], v[2]) for k, v in sums.items()]
-            yield pd.DataFrame(rows, columns=["host", "token", "vector", "pages", "chars"])
+                    own[2], own[3] = min(own[2], page), max(own[3], page)
+            rows = [(*k, v[0] % (1 << 62), *v[1:]) for k, v in sums.items()]
+            yield pd.DataFrame(rows, columns=["host", "token", "vector", "pages", "first", "last"])
 
     summed = (
-        pages.select("host", "html").mapInPandas(tokens, "host string, token string, vector long, pages long, chars long")
+        pages.select("host", "html").mapInPandas(tokens, "host string, token string, vector long, pages long, first long, last long")
         .groupBy("host", "token").agg(
-            F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+            F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"), F.sum("pages").alias("pages"),
+            F.min("first").alias("first"), F.max("last").alias("last"),
         )
+        # most texts are on one page only and go no further
+        .where((2 * F.col("pages") >= LEAST_PAGES) & (F.col("first") < F.col("last")))
     )
-    of_host = Window.partitionBy("host")
+    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages")).where(F.col("all_pages") >= LEAST_PAGES)
     valid = (
-        summed.withColumn("all_pages", F.max(F.when(F.col("token") == "", F.col("pages"))).over(of_host))
-        .where((F.col("token") != "") & (2 * F.col("pages") >= F.col("all_pages")))
-        .groupBy("host", "vector").agg(
-            F.max("all_pages").alias("all_pages"), F.max("pages").alias("pages"),
-            F.max(F.when(~F.col("token").contains("\n"), F.struct("chars", "token"))).alias("place"),
-            F.collect_list(F.when(F.col("token").contains("\n"), F.col("token"))).alias("texts"),
-        )
-    )
-    return valid.groupBy("host").agg(
-        F.max("place")["token"].alias("main"),
-        F.flatten(F.collect_list(F.when(F.col("all_pages") >= LEAST_PAGES, F.col("texts")))).alias("fixed"),
+        summed.join(hosts, "host").where(2 * F.col("pages") >= F.col("all_pages"))
+        .groupBy("host", "vector").agg(F.collect_list("token").alias("texts"))
     )
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+
+
+def _around_text(slots: list[Block]) -> tuple[int, ...]:
+    """The container with most text of its own."""
+    sizes: dict[tuple, int] = defaultdict(int)
+    for slot in slots:
+        sizes[slot.holders] += len(slot.text)
+    return max(sizes, key=sizes.get, default=())
 
 
-def main_text(html: str | None, main: str | None, fixed: list[str] | None) -> str:
+def main_text(html: str | None, fixed: list[str] | None) -> str:
     """The article of one page, given its host's template; blocks are joined by a space."""
-    blocks = page_blocks(html or "")
-    if any(article for _, article, _ in blocks):
-        kept = [text for _, article, text in blocks if article]
+    slots = page_blocks(html or "")
+    if fixed is not None and len(fixed):
+        template = set(fixed)
+        # a page without any text of its own repeats another's article
+        slots = [b for b in slots if _text_key(b) not in template] or slots
+    marked = [b for b in slots if b.article]
+    if marked and 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in slots):
+        slots = marked
     else:
-        template = set(fixed if fixed is not None else ())
-        inside = [b for b in blocks if main and (b[0] == main or b[0].startswith(f"{main}/"))]
-        kept = [text for place, _, text in inside or blocks if not template or _text_key(place, text) not in template]
-    return " ".join(filter(None, map(_clean, kept)))
+        around = _around_text(slots)
+        slots = [b for b in slots if b.holders[:len(around)] == around]
+    return " ".join(filter(None, (_clean(b.text) for b in slots)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -182,7 +205,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     templates = written(host_templates(own), "templates")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, main: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*x) for x in zip(html, main, fixed)], dtype=object)
+    def extract(html: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*x) for x in zip(html, fixed)], dtype=object)
 
-    return own.join(templates, "host", "left").select("page_id", "url", extract("html", "main", "fixed").alias("text"))
+    return own.join(templates, "host", "left").select("page_id", "url", extract("html", "fixed").alias("text"))

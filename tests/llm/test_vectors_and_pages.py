@@ -77,3 +77,19 @@ def test_template_is_deduced_without_an_article(spark):
     page = "<body><div class=top>Site name</div><div class=post><p>{0} is the subject of text number {0}.</p><p>Read more</p></div><div class=side>Weather {0}</div>"
     got = extract_pages(_pages(spark, [(f"http://b.example/{i}", page.format(i)) for i in range(12)])).orderBy("page_id").collect()
     assert [r["text"] for r in got] == [f"{i} is the subject of text number {i}." for i in range(12)]
+
+
+def _texts(spark, page, n=12):
+    got = extract_pages(_pages(spark, [(f"http://c.example/{i}", page.format(i)) for i in range(n)]))
+    return [r["text"] for r in got.orderBy("page_id").collect()]
+
+
+def test_template_decides_inside_articles(spark):
+    page = "<body><article id=post-{0}><h1>Title {0}</h1><p>Text number {0} is here.</p><p>Read more of our stories.</p></article>"
+    assert _texts(spark, page) == [f"Title {i} Text number {i} is here." for i in range(12)]
+    assert _texts(spark, page.replace("{0}", "0")) == ["Title 0 Text number 0 is here. Read more of our stories."] * 12
+
+
+def test_text_outside_short_articles_is_kept(spark):
+    page = "<body><div class=text><p>The long story with number {0} is told here, from its start to its end.</p></div><article>Teaser {0}</article>"
+    assert _texts(spark, page) == [f"The long story with number {i} is told here, from its start to its end." for i in range(12)]
