@@ -41,13 +41,15 @@ CONTAINERS = frozenset(
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
-#: Elements, and words in class, id or role, that mark what is not the article.
+#: Elements, and whole names in class, id or role, that mark what is not the article.
 ASIDE = frozenset("head nav aside footer form dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored banner promo cookie cookies consent notice alert popup modal "
     "menu nav navigation navbar breadcrumb breadcrumbs pagination sidebar footer comment comments reply replies "
     "newsletter subscribe share social related".split()
 )
+#: Elements that no name sets aside, because they hold the page's text.
+HOLDERS = frozenset("html body main article".split())
 #: Pages a host needs before texts that repeat on them count as template.
 LEAST_PAGES = 4
 
@@ -109,7 +111,7 @@ def page_blocks(html: str) -> list[Block]:
                 here = stack[-1] if stack else _OUTSIDE
             continue
         names = " ".join(" ".join(filter(None, x[1:])) for x in _NAMES.findall(token[4])).lower().split() if token[4] else ()
-        aside = tag in ASIDE or bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", " ".join(names))))
+        aside = tag in ASIDE or tag not in HOLDERS and not ASIDE_NAMES.isdisjoint(names)
         if tag == "body":
             stack.clear()
             here = _OUTSIDE

@@ -93,3 +93,9 @@ def test_template_decides_inside_articles(spark):
 def test_text_outside_short_articles_is_kept(spark):
     page = "<body><div class=text><p>The long story with number {0} is told here, from its start to its end.</p></div><article>Teaser {0}</article>"
     assert _texts(spark, page) == [f"The long story with number {i} is told here, from its start to its end." for i in range(12)]
+
+
+def test_names_that_only_contain_a_listed_word(spark):
+    page = """<body class="has-sidebar share"><div class="content-with-sidebar"><article class="post comments-open related">
+    <p>Text number {0} is here.</p></article></div><div class="big sidebar">Other {0}.</div>"""
+    assert _texts(spark, page, 2) == ["Text number 0 is here.", "Text number 1 is here."]
