@@ -7,7 +7,8 @@ times the token's count, so classes follow from sums and no occurrence vector is
 gathered.  A class is valid if at least half of the host's pages have it, and these are
 not all copies of one page.  What the valid classes leave open are a page's slots.
 
-The text is that of the slots in the container with most text.  Elements marked as article or main narrow the choice where they
+The text is that of all slots under the smallest container around those with sentences,
+a title or much text.  Elements marked as article or main narrow the choice where they
 hold most of the open text.
 """
 
@@ -18,6 +19,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -52,6 +54,9 @@ ASIDE_NAMES = frozenset(
 HOLDERS = frozenset("html body main article".split())
 #: Pages a host needs before texts that repeat on them count as template.
 LEAST_PAGES = 4
+#: A container with less text than this, no sentence and no title holds only labels.
+LEAST_TEXT = 80
+_SENTENCE = re.compile(r"[.!?\u2026\u061f\u0964][\"'\u00bb\u201d\u2019)\]]*(?:\s|\Z)|[\u3002\uff01\uff1f]")
 
 
 class Block(NamedTuple):
@@ -172,11 +177,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def _around_text(slots: list[Block]) -> tuple[int, ...]:
-    """The container with most text of its own."""
+    """The smallest container around all slots with sentences, a title or much text."""
     sizes: dict[tuple, int] = defaultdict(int)
     for slot in slots:
         sizes[slot.holders] += len(slot.text)
-    return max(sizes, key=sizes.get, default=())
+    return tuple(commonprefix([
+        s.holders for s in slots if s.title or sizes[s.holders] >= LEAST_TEXT or _SENTENCE.search(s.text)
+    ]))
 
 
 def main_text(html: str | None, fixed: list[str] | None) -> str:

@@ -99,3 +99,10 @@ def test_names_that_only_contain_a_listed_word(spark):
     page = """<body class="has-sidebar share"><div class="content-with-sidebar"><article class="post comments-open related">
     <p>Text number {0} is here.</p></article></div><div class="big sidebar">Other {0}.</div>"""
     assert _texts(spark, page, 2) == ["Text number 0 is here.", "Text number 1 is here."]
+
+
+def test_all_parts_of_a_split_article_are_kept(spark):
+    parts = "<div class=intro><h1>Story {0}</h1></div><div class=text><p>It is long story {0}.</p><table><tr><td>Some cell<td>number {0} of a table that holds more text than all else</table><p>End {0}.</p></div>"
+    want = [f"Story {i} It is long story {i}. Some cell number {i} of a table that holds more text than all else End {i}." for i in range(12)]
+    page = f"<body><div class=top>Site name</div><div>{parts}</div><div class=side>Weather {{0}}</div>"
+    assert _texts(spark, page.replace("Some cell", "Some cell {0}")) == [w.replace("Some cell", f"Some cell {i}") for i, w in enumerate(want)]
