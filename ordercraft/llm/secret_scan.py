@@ -7,16 +7,18 @@ and below the alphabet's middle, and the correlation of neighbours.  Their squar
 deviations add up to one figure, about chi-squared with three degrees of freedom for a
 true key.
 
-Short runs pass such tests easily, so the limit depends on length: runs without any
-digit are ordinary words, and in each band of lengths the limit is the highest at which
-ordinary words, counted over all texts, would make up at most one in a hundred of what
-is reported.
+Runs without any digit are ordinary words and never reported.  For the others the figure
+gives the probability that a true key is as far from random, and in each band of lengths
+the Benjamini-Hochberg procedure over all different runs sets the limit: of the runs it
+rules out as not random, at most one in a hundred is expected to be a true key.
 
 Only built-in Spark expressions are used.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Kind and pattern.  Assigned values of under six characters are dropped afterwards,
@@ -41,8 +43,9 @@ ALPHABETS = (
 
 #: No run further from random than this is reported: 99.9% of true keys are nearer.
 MOST_DEVIATION = 16.27
+#: Share of true keys among the runs that are ruled out, at most.
 FALSE_SHARE = 0.01
-_STEPS = 32
+_STEPS = 64
 
 _SPANS = "array<struct<start:int,end:int,value:string,kind:int>>"
 
@@ -112,26 +115,31 @@ def _candidates(text: Column) -> Column:
     )
 
 
+def _as_far(deviation: float) -> float:
+    """Probability that a true key deviates so much or more: chi-squared with three degrees of freedom."""
+    return math.erfc(math.sqrt(deviation / 2)) + math.sqrt(2 * deviation / math.pi) * math.exp(-deviation / 2)
+
+
 def randomness_limits(docs: DataFrame) -> dict[int, float]:
-    """Per band of lengths, the largest deviation from random that is still reported.
+    """Per band of lengths, the deviation from random under which runs are reported.
 
-    Counts cover every text of ``docs``.  Bands that hold no run are absent.
+    Counts cover every text of ``docs``, equal runs once.  Bands that hold no run with a
+    digit are absent.
     """
     step = MOST_DEVIATION / _STEPS
     counts = (
-        docs.select(F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("run"))
-        .where(F.col("run.deviation") < MOST_DEVIATION)
-        .groupBy("run.band", F.floor(F.col("run.deviation") / step).cast("int").alias("step"))
-        .agg(F.count_if(F.col("run.ordinary")).alias("words"), F.count_if(~F.col("run.ordinary")).alias("keys"))
-        .orderBy("band", "step").collect()  # at most 32 steps in each of some 25 bands
+        docs.select(F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("run")).where(~F.col("run.ordinary"))
+        .select("run.band", F.least(F.floor(F.col("run.deviation") / step), F.lit(_STEPS)).cast("int").alias("step"), F.xxhash64("run.value").alias("value"))
+        .distinct().groupBy("band", "step").count().collect()  # at most 65 steps in each of some 25 bands
     )
-    limits: dict[int, float] = {}
-    totals: dict[int, tuple[int, int]] = {}
+    bands: dict[int, list[int]] = {}
     for row in counts:
-        words, keys = totals.get(row["band"], (0, 0))
-        words, keys = totals[row["band"]] = words + row["words"], keys + row["keys"]
-        if words <= FALSE_SHARE * keys:
-            limits[row["band"]] = (row["step"] + 1) * step
+        bands.setdefault(row["band"], [0] * (_STEPS + 1))[row["step"]] = row["count"]
+    limits: dict[int, float] = {}
+    for band, runs in bands.items():
+        # the lowest limit whose expected number of true keys beyond it is a small share of the runs there
+        fits = (at * step for at in range(_STEPS) if _as_far(at * step) * sum(runs) <= FALSE_SHARE * sum(runs[at:]))
+        limits[band] = next(fits, MOST_DEVIATION)
     return limits
 
 
