@@ -185,14 +185,15 @@ class SmallWorld:
         order = np.argsort(-near, axis=1, kind="stable")
         return np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1), seen
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def within(self, queries: np.ndarray, least: float, beam: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, vector, cosine) of the pairs found with a cosine of ``least`` or more.
 
         The beam leads each query to its neighbourhood; from there all links between
         vectors near enough are followed, however many there are, and the crowds of
-        all vectors that may hold a match are compared.
+        all vectors that may hold a match are compared.  Without a beam, each query is
+        compared with every vector.
         """
-        if not self.layers:
+        if beam is None or not self.layers:
             near = queries @ self.vectors.T
             q, at = np.nonzero(near >= least)
             return q, at, near[q, at]

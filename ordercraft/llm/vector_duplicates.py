@@ -2,8 +2,8 @@
 
 Equal vectors are compared once.  Each shard builds its graph and answers for all
 vectors, block by block; before that it hides near copies of some of its own vectors
-among the queries and widens the beam until they are found.  Shards return a count
-per vector and as few links as join what belongs together, never all pairs.
+among the queries and widens the beam until they are found, or compares everything if
+they are not.  Shards return a count per vector and as few links as join what belongs together, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from ordercraft.llm.shared import settled
 from ordercraft.llm.vectors import SHARD_ROWS, matrix, shard_count, usable_vectors
 
 FIRST_BEAM = 16
+#: A full comparison costs less than wider beams.
+WIDEST_BEAM = 1024
 AUDITED = 256
 LEAST_RECALL = 0.995
 
@@ -27,8 +29,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def sufficient_beam(graph: SmallWorld, least: float) -> int:
-    """Narrowest tried beam that finds what a full comparison finds for planted near copies."""
+def sufficient_beam(graph: SmallWorld, least: float) -> int | None:
+    """Narrowest tried beam that finds what a full comparison finds for planted near copies.
+
+    Every planted copy counts alike, however many matches it has.  None if no beam
+    suffices, so that everything has to be compared.
+    """
     chance = np.random.default_rng(1)
     own = graph.vectors[np.linspace(0, len(graph.vectors) - 1, min(AUDITED, len(graph.vectors))).astype(int)]
     aside = chance.normal(size=own.shape)
@@ -36,11 +42,14 @@ def sufficient_beam(graph: SmallWorld, least: float) -> int:
     norm = np.linalg.norm(aside, axis=1, keepdims=True)
     near = (least + 1) / 2
     planted = (near * own + np.sqrt(1 - near**2) * aside / np.where(norm > 0, norm, 1)).astype(np.float32)
-    truth = int((planted @ graph.vectors.T >= least).sum())
+    matches = lambda beam: np.bincount(graph.within(planted, least, beam)[0], minlength=len(planted))
+    truth = matches(None)
     beam = FIRST_BEAM
-    while beam < len(graph.vectors) and len(graph.within(planted, least, beam)[0]) < LEAST_RECALL * truth:
+    while beam <= min(WIDEST_BEAM, len(graph.vectors)):
+        if np.mean(matches(beam)[truth > 0] / truth[truth > 0]) >= LEAST_RECALL:
+            return beam
         beam *= 2
-    return beam
+    return None
 
 
 class Groups:

@@ -3,8 +3,9 @@
 import numpy as np
 
 from ordercraft.llm.extraction import extract_pages
+from ordercraft.llm.hnsw import SmallWorld
 from ordercraft.llm.search import nearest_neighbours
-from ordercraft.llm.vector_duplicates import vector_near_duplicates
+from ordercraft.llm.vector_duplicates import sufficient_beam, vector_near_duplicates
 
 VECTORS = "vec_id long, embedding array<double>, n_links string, vector string"
 BAD = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] + [0.0] * 15, [1.0, 2.0]]
@@ -39,6 +40,25 @@ def test_links_equal_a_full_comparison(spark):
     assert vector_near_duplicates(_vectors(spark, []) ).count() == 0
 
 
+class Forgetful(SmallWorld):
+    """Finds the matches of a large group only, unless the beam is wide enough."""
+
+    enough = 128
+
+    def within(self, queries, least, beam):
+        q, at, near = super().within(queries, least, None)
+        kept = (at < 300) | (beam is None or beam >= self.enough)
+        return q[kept], at[kept], near[kept]
+
+
+def test_large_groups_do_not_hide_missed_links():
+    points = _crowded()
+    graph = Forgetful(points / np.linalg.norm(points, axis=1, keepdims=True))
+    assert sufficient_beam(graph, 0.95) == 128
+    graph.enough = 1 << 20
+    assert sufficient_beam(graph, 0.95) is None
+
+
 def test_neighbours_equal_a_full_comparison(spark):
     points = _crowded()
     vectors = _vectors(spark, points.tolist() + BAD)
