@@ -1,6 +1,6 @@
 """Nearest neighbours through an inverted multi-index.
 
-Each half of a vector has its own codebook, and a vector is filed under the pair of
+Each half of a shard's vectors has its own codebook, and a vector is filed under the pair of
 its nearest centroids.  A query visits the pairs in order of summed distance, taken
 from a heap, until it has seen a share of the entries; those are ranked by their
 exact distance.  Every shard measures its own recall on some of the queries against a
@@ -107,20 +107,21 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
 
     Both tables have vec_id and embedding.  ``score`` is the Euclidean distance in
     double precision; a query is not its own neighbour.  Rows that cannot be compared
-    take no part, and an empty table gives no rows.  Queries are copied to every shard
+    take no part, neighbours have the query's length, and an empty table gives no rows.  Queries are copied to every shard
     in blocks; a shard returns ``k`` rows per query at most.
     """
     vectors, asked = usable_vectors(embeddings), usable_vectors(queries)
-    rows = vectors.count()
-    shards, blocks = shard_count(rows), max(1, -(-asked.count() // BLOCK_ROWS))
-    examples = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(EXAMPLES).toPandas()["vector"]) if rows else np.zeros((1, 2))
-    half = examples.shape[1] // 2
-    books = codebook(examples[:, :half], CENTROIDS), codebook(examples[:, half:], CENTROIDS)
+    shards, blocks = shard_count(vectors.count()), max(1, -(-asked.count() // BLOCK_ROWS))
 
     def search(entries: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(entries) and len(wanted):
-            index = MultiIndex(entries["vec_id"].to_numpy(), matrix(entries["vector"]), books)
+            # a fixed random order, whatever order the rows arrived in
+            entries = entries.sort_values("vec_id").sample(frac=1, random_state=1)
+            own_vectors = matrix(entries["vector"])
+            examples, half = own_vectors[:EXAMPLES], own_vectors.shape[1] // 2
+            books = codebook(examples[:, :half], CENTROIDS), codebook(examples[:, half:], CENTROIDS)
+            index = MultiIndex(entries["vec_id"].to_numpy(), own_vectors, books)
             own, points = wanted["vec_id"].to_numpy(), matrix(wanted["vector"])
             share = index.sufficient_share(own, points, k)
             for query_id, point in zip(own, points):
@@ -129,10 +130,11 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    filed = vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), every(blocks).alias("block"))
-    spread = asked.select("*", every(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    length = F.size("vector").alias("length")
+    filed = vectors.select("*", length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), every(blocks).alias("block"))
+    spread = asked.select("*", length, every(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
     found = (
-        filed.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block"))
+        filed.groupBy("length", "shard", "block").cogroup(spread.groupBy("length", "shard", "block"))
         .applyInPandas(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

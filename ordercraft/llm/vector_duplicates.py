@@ -77,7 +77,7 @@ def vector_near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFr
     """(vec_id, n_links, component_id, kept) for every row of ``embeddings``.
 
     Vectors link when the cosine of the originals, in double precision, is ``least`` or
-    more.  ``n_links`` counts the other rows a vector links to directly, component_id is
+    more; vectors of different lengths never do.  ``n_links`` counts the other rows a vector links to directly, component_id is
     the smallest vec_id reachable over links, and ``kept`` marks one row per component.
     Rows that cannot be compared link with nothing and are kept.
     """
@@ -121,10 +121,11 @@ def vector_near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFr
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     part = lambda n: F.pmod(F.xxhash64("first"), F.lit(n)).cast("int")
-    filed = alike.select("*", part(shards).alias("shard"), every(blocks).alias("block"))
-    spread = alike.select("first", "vector", every(shards).alias("shard"), part(blocks).alias("block"))
+    length = F.size("vector").alias("length")
+    filed = alike.select("*", length, part(shards).alias("shard"), every(blocks).alias("block"))
+    spread = alike.select("first", "vector", length, every(shards).alias("shard"), part(blocks).alias("block"))
     found = settled(
-        filed.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block"))
+        filed.groupBy("length", "shard", "block").cogroup(spread.groupBy("length", "shard", "block"))
         .applyInPandas(compare, "first long, links long, joined long")
     )
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))

@@ -15,15 +15,13 @@ LEAST_SHARDS = 8
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, vector) of the rows that can be compared.
 
-    Left out are NULL and zero vectors, vectors with NULL, NaN or infinite components,
-    and vectors of another length than the most frequent one (the shorter of a tie).
+    Left out are NULL and zero vectors and those with NULL, NaN or infinite components.
+    Only vectors of equal length can be compared with each other.
     """
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    fine = embeddings.select("vec_id", F.col("embedding").alias("vector")).where(
+    return embeddings.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("embedding").isNotNull() & ~broken & F.exists("embedding", lambda x: x != 0)
     )
-    usual = fine.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return fine.where(F.size("vector") == (usual["length"] if usual else 0))
 
 
 def shard_count(rows: int) -> int:

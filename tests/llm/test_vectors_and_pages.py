@@ -77,6 +77,15 @@ def test_neighbours_equal_a_full_comparison(spark):
     assert nearest_neighbours(few.limit(0), few, 10).count() == 0
 
 
+def test_each_vector_length_is_compared(spark):
+    points = _crowded()[:60].tolist() + [[1.0, 2.0], [1.0, 2.01], [-3.0, 1.0], [5.0]]
+    vectors = _vectors(spark, points)
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_near_duplicates(vectors).collect()}
+    assert [links[i] for i in range(60, 64)] == [(1, 60), (1, 60), (0, 62), (0, 63)]
+    near = nearest_neighbours(vectors, vectors.where("vec_id >= 60"), 10).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in near] == [(60, 61), (60, 62), (61, 60), (61, 62), (62, 60), (62, 61)]
+
+
 ARTICLE = "<article><h1>A &amp; B</h1><p>One <b>tw</b>o.<br>three<p>four\n\t five</article>"
 PAGE = f"""<html><head><title>t</title><script>var a = "</p><article>no";</script></head><body><nav><li>Home</nav>
 <div class="cookie-notice">We use cookies</div>{ARTICLE}<section id=comments><p>First!</p></section><footer>me</footer>"""
