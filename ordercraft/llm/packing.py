@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 from array import array
 from bisect import insort
 from collections.abc import Iterator
@@ -67,14 +68,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 def encoder(ranks: str):
     """Function from a text to its token ids under a byte-level BPE vocabulary, as
-    unsigned 32-bit integers in the machine's (little-endian) order.  Strings that look
-    like special tokens are ordinary text."""
+    unsigned 32-bit integers in the machine's (little-endian) order.  Tokens that the
+    tokenizer's JSON beside ``ranks`` adds to the vocabulary keep their own ids."""
     import tiktoken
 
     with open(ranks, "rb") as lines:
         known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={}).encode_ordinary
-    return lambda text: array("I", encode(text)).tobytes()
+    with open(f"{ranks.removesuffix('.tiktoken')}.json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=added)
+    return lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -85,7 +88,7 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end_id: int
     ``doc_tokens`` (the document's ids, with ``end_id`` as the last), ``sequence_id``
     and ``offset`` in the sequence.  NULL and empty texts give the end id alone.
     ``ranks`` is a byte-level BPE vocabulary that every executor can read, one token
-    in base64 and its rank per line.  Texts are
+    in base64 and its rank per line, with the tokenizer's JSON beside it.  Texts are
     read, tokenised and packed in the same task, so nothing is shuffled; each task
     numbers its sequences in a range of its own.
     """

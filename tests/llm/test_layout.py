@@ -14,7 +14,7 @@ from ordercraft.llm.mixing import copies, expected_tokens, fit_domains, fit_mix
 from ordercraft.llm.packing import pack_documents, packing_report, windows_within
 from ordercraft.llm.sharding import shard_by_bytes
 
-ODD = [(1, None), (2, ""), (2, ""), (None, "x  y \n z "), (3, "word é " * 30_000), (4, "<|endoftext|> is text")]
+ODD = [(1, None), (2, ""), (2, ""), (None, "x  y \n z "), (3, "word é " * 30_000), (4, "<|endoftext|> is text"), (5, "a<|endoftext|><|endoftext|>\n b")]
 
 
 def documents(spark, rows):
@@ -32,7 +32,6 @@ def test_windows_hold_every_item_once(sizes):
 def test_packing_round_trip(spark, sf_small, rows):
     docs = documents(spark, rows) if rows is not None else spark.read.parquet(f"{sf_small}/documents.parquet")
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
     want = sorted(
         (r["doc_id"] if r["doc_id"] is not None else -1, (*own.encode(r["text"] or "", add_special_tokens=False).ids, 0))
         for r in docs.collect()
