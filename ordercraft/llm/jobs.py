@@ -10,6 +10,8 @@ from ordercraft.llm.extraction import extract_pages
 from ordercraft.llm.mixing import copies, expected_tokens, fit_domains, fit_mix
 from ordercraft.llm.packing import pack_documents
 from ordercraft.llm.quality import fit_quality, quality
+from ordercraft.llm.repeated_passages import remove_repeated
+from ordercraft.llm.resampling import resample
 from ordercraft.llm.search import nearest_neighbours
 from ordercraft.llm.secret_scan import KINDS, find_secrets, span_text
 from ordercraft.llm.shared import held_out, table
@@ -116,3 +118,14 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like the benchmark's."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the rest."""
+    cleaned = remove_repeated(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
