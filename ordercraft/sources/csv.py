@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordercraft.schema import ORDER_LINE_COLUMNS, RAW_SCHEMA
+from ordercraft.sources.csv_records import csv_records
 
 # Options that write and read back every value unchanged: quotes inside a
 # quoted field are doubled, white space is kept, NULL is an empty unquoted
@@ -46,9 +47,8 @@ def read_order_csv(spark: SparkSession, path: str, multiline: bool = True) -> Da
     Columns are found by their header, in any order; further ones are left out, and a
     missing one raises ``ValueError``.  All files under ``path`` must have the same
     header: one that differs fails the read rather than shifting values.  Fields may
-    hold line breaks, so a file is read by one task and large deliveries should come
-    in several files; ``multiline=False`` splits files that hold none.  A missing
-    path raises.
+    hold line breaks; even so a large file is read by many tasks.  ``multiline=False``
+    saves the search for such fields where there are none.  A missing path raises.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
     headers = reader.csv(path).columns
@@ -58,7 +58,14 @@ def read_order_csv(spark: SparkSession, path: str, multiline: bool = True) -> Da
     if missing := [c for c in ORDER_LINE_COLUMNS if c not in held]:
         raise ValueError(f"no header for {', '.join(missing)} in {path}")
     schema = StructType([StructField(h, StringType()) for h in headers])
-    rows = reader.schema(schema).option("enforceSchema", "false").csv(path)
+    if multiline:
+        first = [h or "" for h in reader.option("header", "false").csv(path).head()]
+        ddl = ", ".join(f"`{h.replace('`', '``')}` string" for h in headers)
+        # from_csv() needs some text for NULL, so one is named that no field holds
+        fields = F.from_csv("record", ddl, {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0NULL\0"})
+        rows = csv_records(spark, path, first).select(fields.alias("fields")).select("fields.*")
+    else:
+        rows = reader.schema(schema).option("enforceSchema", "false").csv(path)
     return rows.select(*(F.col(f"`{held[c]}`").alias(c) for c in ORDER_LINE_COLUMNS))
 
 
