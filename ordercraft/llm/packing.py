@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import re
 from array import array
 from bisect import insort
 from collections.abc import Iterator
@@ -66,6 +67,10 @@ def windows_within(sizes: list[int], capacity: int) -> list[list[int]]:
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that long exhausts the pattern's search for its last character.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{65536,}")
+
+
 def encoder(ranks: str):
     """Function from a text to its token ids under a byte-level BPE vocabulary, as
     unsigned 32-bit integers in the machine's (little-endian) order.  Tokens that the
@@ -77,7 +82,21 @@ def encoder(ranks: str):
     with open(f"{ranks.removesuffix('.tiktoken')}.json", encoding="utf-8") as tokenizer:
         added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=added)
-    return lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
+    unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=known, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        ids, at = array("I"), 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 65536 else ():
+            # the last character of white space belongs to the word after it
+            end = space.end()
+            end -= end < len(text) and not text.startswith(tuple(added), end)
+            ids.extend(encoding.encode(text[at:space.start()], allowed_special="all"))
+            ids.extend(unsplit.encode_ordinary(text[space.start():end]))
+            at = end
+        ids.extend(encoding.encode(text[at:], allowed_special="all"))
+        return ids.tobytes()
+
+    return encode
 
 
 def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -86,7 +105,8 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end_id: int
     Returns one row per piece of a document: ``doc_id``, ``start`` (ids of the document
     before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
     ``doc_tokens`` (the document's ids, with ``end_id`` as the last), ``sequence_id``
-    and ``offset`` in the sequence.  NULL and empty texts give the end id alone.
+    and ``offset`` in the sequence.  NULL and empty texts give the end id alone; a text of
+    any length is tokenised whole.
     ``ranks`` is a byte-level BPE vocabulary that every executor can read, one token
     in base64 and its rank per line, with the tokenizer's JSON beside it.  Texts are
     read, tokenised and packed in the same task, so nothing is shuffled; each task

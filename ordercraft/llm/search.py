@@ -3,7 +3,7 @@
 Each half of a shard's vectors has its own codebook, and a vector is filed under the pair of
 its nearest centroids.  A query visits the pairs in order of summed distance, taken
 from a heap, until it has seen a share of the entries; those are ranked by their
-exact distance.  Every shard measures its own recall on some of the queries against a
+exact distance.  Every shard measures its recall with some of its own vectors against a
 full comparison and widens the share until it suffices.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ordercraft.llm.vectors import matrix, shard_count, usable_vectors
+from ordercraft.llm.vectors import SHARD_ROWS, asked_of_indexes, built_indexes, matrix, shard_count, usable_vectors
 
 #: Centroids per half; vectors the codebooks are learned from, at most.
 CENTROIDS = 32
@@ -52,6 +52,7 @@ class MultiIndex:
 
     def __post_init__(self):
         self.half = self.books[0].shape[1]
+        self.repeated = len(np.unique(self.ids)) < len(self.ids)
         first = squared_distances(self.vectors[:, : self.half], self.books[0]).argmin(axis=1)
         second = squared_distances(self.vectors[:, self.half:], self.books[1]).argmin(axis=1)
         cell = first * len(self.books[1]) + second
@@ -79,10 +80,17 @@ class MultiIndex:
         return np.concatenate(found)
 
     def nearest(self, own: int, query: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest entries but those numbered ``own``; equal distances by number."""
+        """The ``k`` nearest entries but those numbered ``own``; equal distances by number.
+
+        A number with several vectors has the nearest of them.
+        """
         among = self.entries(query, int(np.ceil(share * len(self.ids)))) if share < 1 else np.arange(len(self.ids))
         among = among[self.ids[among] != own]
         distance = np.sqrt(np.square(self.vectors[among] - query).sum(axis=1))
+        if self.repeated:
+            order = np.lexsort((distance, self.ids[among]))
+            order = order[np.unique(self.ids[among[order]], return_index=True)[1]]
+            among, distance = among[order], distance[order]
         if len(among) > k:
             keep = distance <= np.partition(distance, k - 1)[k - 1]
             among, distance = among[keep], distance[keep]
@@ -102,40 +110,38 @@ class MultiIndex:
         return 1.0
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` nearest rows of ``embeddings`` for each query.
 
     Both tables have vec_id and embedding.  ``score`` is the Euclidean distance in
     double precision; a query is not its own neighbour.  Rows that cannot be compared
-    take no part, neighbours have the query's length, and an empty table gives no rows.  Queries are copied to every shard
-    in blocks; a shard returns ``k`` rows per query at most.
+    take no part, neighbours have the query's length, and an empty table gives no rows.
+    A vec_id is one query and one neighbour however often it occurs: of several vectors
+    under one number a query has the first in order and a neighbour the nearest.
+
+    Every shard builds its index once and tests it with vectors of its own.  Queries are
+    put to every shard in blocks; a shard returns ``k`` rows per query at most.
     """
-    vectors, asked = usable_vectors(embeddings), usable_vectors(queries)
-    shards, blocks = shard_count(vectors.count()), max(1, -(-asked.count() // BLOCK_ROWS))
-
-    def search(entries: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(entries) and len(wanted):
-            # a fixed random order, whatever order the rows arrived in
-            entries = entries.sort_values("vec_id").sample(frac=1, random_state=1)
-            own_vectors = matrix(entries["vector"])
-            examples, half = own_vectors[:EXAMPLES], own_vectors.shape[1] // 2
-            books = codebook(examples[:, :half], CENTROIDS), codebook(examples[:, half:], CENTROIDS)
-            index = MultiIndex(entries["vec_id"].to_numpy(), own_vectors, books)
-            own, points = wanted["vec_id"].to_numpy(), matrix(wanted["vector"])
-            share = index.sufficient_share(own, points, k)
-            for query_id, point in zip(own, points):
-                ids, distances = index.nearest(query_id, point, k, share)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": distances}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    length = F.size("vector").alias("length")
-    filed = vectors.select("*", length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), every(blocks).alias("block"))
-    spread = asked.select("*", length, every(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-    found = (
-        filed.groupBy("length", "shard", "block").cogroup(spread.groupBy("length", "shard", "block"))
-        .applyInPandas(search, "query_id long, vec_id long, score double")
-    )
+    named = lambda df: usable_vectors(df).withColumnRenamed("vec_id", "first")
+    entries, asked = named(embeddings).distinct(), named(queries).groupBy("first").agg(F.min("vector").alias("vector"))
+
+    def build(rows: pd.DataFrame) -> tuple[MultiIndex, float]:
+        vectors = matrix(rows["vector"])
+        examples, half = vectors[:EXAMPLES], vectors.shape[1] // 2
+        books = codebook(examples[:, :half], CENTROIDS), codebook(examples[:, half:], CENTROIDS)
+        index = MultiIndex(rows["first"].to_numpy(), vectors, books)
+        return index, index.sufficient_share(index.ids[:AUDITED], vectors[:AUDITED], k)
+
+    def search(found: tuple[MultiIndex, float], wanted: pd.DataFrame) -> pd.DataFrame:
+        index, share = found
+        nearest = [
+            pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), (own, *index.nearest(own, point, k, share)))))
+            for own, point in zip(wanted["first"].to_numpy(), matrix(wanted["vector"]))
+        ]
+        return pd.concat(nearest)
+
+    shards = shard_count(entries.count(), shard_rows)
+    indexes = built_indexes(entries, shards, build)
+    found = asked_of_indexes(indexes, asked, shards, max(1, -(-asked.count() // BLOCK_ROWS)), search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

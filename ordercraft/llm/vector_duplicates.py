@@ -1,9 +1,8 @@
 """Near-duplicate vectors by cosine, found with a small-world graph per shard.
 
-Equal vectors are compared once.  Each shard builds its graph and answers for all
-vectors, block by block; before that it hides near copies of some of its own vectors
-among the queries and widens the beam until they are found, or compares everything if
-they are not.  Shards return a count per vector and as few links as join what belongs together, never all pairs.
+Equal vectors are compared once.  Each shard builds its graph once, looks for near copies
+of some of its own vectors and widens the beam until they are found, or compares
+everything if they are not.  The written graphs answer for all vectors, block by block.  Shards return a count per vector and as few links as join what belongs together, never all pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from ordercraft.llm.components import connected_components
 from ordercraft.llm.hnsw import BATCH, SmallWorld
 from ordercraft.llm.shared import settled
-from ordercraft.llm.vectors import SHARD_ROWS, matrix, shard_count, usable_vectors
+from ordercraft.llm.vectors import SHARD_ROWS, asked_of_indexes, built_indexes, matrix, shard_count, usable_vectors
 
 FIRST_BEAM = 16
 #: A full comparison costs less than wider beams.
@@ -73,30 +72,31 @@ class Groups:
             np.minimum.at(self.parent, a, b)
 
 
-def vector_near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
+def vector_near_duplicates(embeddings: DataFrame, least: float = 0.95, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``embeddings``.
 
     Vectors link when the cosine of the originals, in double precision, is ``least`` or
     more; vectors of different lengths never do.  ``n_links`` counts the other rows a vector links to directly, component_id is
     the smallest vec_id reachable over links, and ``kept`` marks one row per component.
     Rows that cannot be compared link with nothing and are kept.
+
+    A row that is repeated, number and vector alike, comes back as often but counts as
+    one.  Rows that share only their number are vectors of their own.
     """
     vectors = usable_vectors(embeddings)
-    alike = settled(vectors.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    alike = settled(vectors.distinct().groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    # numbers that several vectors share cannot name them, so vectors are named anew
+    alike = settled(alike.withColumns({"lowest": F.col("first"), "first": F.monotonically_increasing_id()}))
     rows = alike.count()
-    shards, blocks = shard_count(rows), max(1, -(-rows // SHARD_ROWS))
-
-    def compare(entries: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        columns = ["first", "links", "joined"]
-        if not len(entries) or not len(wanted):
-            return pd.DataFrame({c: np.zeros(0, np.int64) for c in columns})
-        # a fixed random order, whatever order the rows arrived in
-        entries = entries.sort_values("first").sample(frac=1, random_state=1)
-        ids, copies = entries["first"].to_numpy(), entries["copies"].to_numpy()
-        own, full = _unit(matrix(entries["vector"])), _unit(matrix(wanted["vector"]))
-        asked = wanted["first"].to_numpy()
+
+    def build(entries: pd.DataFrame) -> tuple:
+        own = _unit(matrix(entries["vector"]))
         graph = SmallWorld(own)
-        beam = sufficient_beam(graph, least)
+        return entries["first"].to_numpy(), entries["copies"].to_numpy(), own, graph, sufficient_beam(graph, least)
+
+    def compare(index: tuple, wanted: pd.DataFrame) -> pd.DataFrame:
+        ids, copies, own, graph, beam = index
+        full, asked = _unit(matrix(wanted["vector"])), wanted["first"].to_numpy()
         names = np.unique(np.concatenate((ids, asked)))
         groups, links = Groups(len(names)), np.zeros(len(asked), np.int64)
         entry_at, query_at = np.searchsorted(names, ids), np.searchsorted(names, asked)
@@ -119,22 +119,19 @@ def vector_near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFr
             "joined": np.concatenate((asked[counted], smallest[joined])),
         })
 
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("first"), F.lit(n)).cast("int")
-    length = F.size("vector").alias("length")
-    filed = alike.select("*", length, part(shards).alias("shard"), every(blocks).alias("block"))
-    spread = alike.select("first", "vector", length, every(shards).alias("shard"), part(blocks).alias("block"))
-    found = settled(
-        filed.groupBy("length", "shard", "block").cogroup(spread.groupBy("length", "shard", "block"))
-        .applyInPandas(compare, "first long, links long, joined long")
-    )
+    shards = shard_count(rows, shard_rows)
+    indexes = built_indexes(alike.select("first", "copies", "vector"), shards, build)
+    found = settled(asked_of_indexes(
+        indexes, alike.select("first", "vector"), shards, max(1, -(-rows // shard_rows)), compare, "first long, links long, joined long"
+    ))
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("first").alias("a"), F.col("joined").alias("b")))
-    known = (
+    known = settled(
         alike.join(counts, "first", "left").join(roots, F.col("first") == F.col("node"), "left")
-        .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+        .select("vector", "lowest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("root"))
     )
-    linked = vectors.join(known, "vector").where("n_links > 0").select("vec_id", "n_links", "component_id")
-    return embeddings.select("vec_id").join(linked, "vec_id", "left").select(
+    smallest = known.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    linked = known.where("n_links > 0").join(smallest, "root").select("vector", "n_links", "component_id")
+    return embeddings.select("vec_id", F.col("embedding").alias("vector")).join(linked, "vector", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))

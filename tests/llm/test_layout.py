@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ordercraft.llm import jobs
 from ordercraft.llm.mixing import copies, expected_tokens, fit_domains, fit_mix
-from ordercraft.llm.packing import pack_documents, packing_report, windows_within
+from ordercraft.llm.packing import encoder, pack_documents, packing_report, windows_within
 from ordercraft.llm.sharding import shard_by_bytes
 
 ODD = [(1, None), (2, ""), (2, ""), (None, "x  y \n z "), (3, "word é " * 30_000), (4, "<|endoftext|> is text"), (5, "a<|endoftext|><|endoftext|>\n b")]
@@ -51,6 +51,16 @@ def test_packing_round_trip(spark, sf_small, rows):
     assert got == want
 
 
+def test_long_white_space_keeps_its_ids():
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = encoder(jobs.vocabulary())
+    spaces = [" " * 70_000, "\n" * 70_001, " \n\t\u3000" * 20_000]
+    for space in spaces:
+        for text in (space, f"a{space}b", f"{space}\x1cb {space}.", f"{space}<|endoftext|>{space}7", f"a {space}\n"):
+            assert np.frombuffer(encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+    assert len(encode("a" + " " * 5_000_000 + "\n" * 5_000_000 + "b")) > 4
+
+
 def test_little_padding(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     assert packing_report(pack_documents(docs, jobs.vocabulary())).first()["padding"] < 0.03

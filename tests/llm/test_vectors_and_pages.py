@@ -1,11 +1,15 @@
 """Vector search, vector near-duplicates and page extraction."""
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from ordercraft.llm.extraction import extract_pages
 from ordercraft.llm.hnsw import SmallWorld
 from ordercraft.llm.search import nearest_neighbours
 from ordercraft.llm.vector_duplicates import sufficient_beam, vector_near_duplicates
+from ordercraft.llm.vectors import asked_of_indexes, built_indexes
 
 VECTORS = "vec_id long, embedding array<double>, n_links string, vector string"
 BAD = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] + [0.0] * 15, [1.0, 2.0]]
@@ -86,6 +90,59 @@ def test_each_vector_length_is_compared(spark):
     assert [(r["query_id"], r["vec_id"]) for r in near] == [(60, 61), (60, 62), (61, 60), (61, 62), (62, 60), (62, 61)]
 
 
+def _repeated(spark):
+    """Rows that repeat, and numbers that stand for two vectors."""
+    points = _crowded(400)
+    rows = [(i, v) for i, v in enumerate(points.tolist())]
+    rows += [rows[5]] * 3 + [(7, points[390].tolist()), (9, [-x for x in points[9].tolist()]), (50, points[51].tolist()), (100, rows[100][1])]
+    return spark.createDataFrame([(i, v, "x", "y") for i, v in rows], VECTORS), rows
+
+
+@pytest.mark.parametrize("shard_rows", [65_536, 40])
+def test_repeated_vectors_link_as_in_a_full_comparison(spark, shard_rows):
+    table, rows = _repeated(spark)
+    different = sorted({(i, tuple(v)) for i, v in rows})
+    unit = np.array([v for _, v in different])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    ids = np.array([i for i, _ in different])
+    lowest, before = ids.copy(), None
+    while before is None or (before != lowest).any():
+        before, lowest = lowest, np.array([min(lowest[i], lowest[linked[i]].min(initial=999)) for i in range(len(ids))])
+    truth = {d: (int(n), int(c)) for d, n, c in zip(different, linked.sum(1), lowest)}
+    want = sorted((i, *truth[i, tuple(v)]) for i, v in rows)
+    got = sorted(tuple(r)[:3] for r in vector_near_duplicates(table, 0.95, shard_rows).collect())
+    assert len(got) == len(want) and sum(a == b for a, b in zip(got, want)) > 0.99 * len(want)
+
+
+@pytest.mark.parametrize("shard_rows", [65_536, 40])
+def test_repeated_vectors_are_one_neighbour(spark, shard_rows):
+    table, rows = _repeated(spark)
+    got = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 10, shard_rows).toPandas()
+    hits = 0
+    for query in range(0, 400, 50):
+        point = np.array(min(v for i, v in rows if i == query))
+        near = {}
+        for i, v in rows:
+            if i != query:
+                near[i] = min(near.get(i, np.inf), np.sqrt(np.square(np.array(v) - point).sum()))
+        own = got[got["query_id"] == query].sort_values("rank")
+        assert len(own) == own["vec_id"].nunique() == 10
+        hits += len(set(own["vec_id"]) & set(sorted(near, key=lambda i: (near[i], i))[:10]))
+    assert hits >= 0.9 * 80
+
+
+def test_each_shard_is_indexed_once(spark):
+    table, _ = _repeated(spark)
+    built = spark.sparkContext.accumulator(0)
+    entries = table.select(F.col("vec_id").alias("first"), F.col("embedding").alias("vector"))
+    indexes = built_indexes(entries, 5, lambda rows: built.add(1) or len(rows))
+    asked = asked_of_indexes(indexes, entries.distinct(), 5, 3, lambda size, wanted: pd.DataFrame({"n": [size * len(wanted)]}), "n long")
+    assert asked.agg(F.sum("n")).first()[0] == entries.count() * entries.distinct().count()
+    assert built.value == 5
+
+
 ARTICLE = "<article><h1>A &amp; B</h1><p>One <b>tw</b>o.<br>three<p>four\n\t five</article>"
 PAGE = f"""<html><head><title>t</title><script>var a = "</p><article>no";</script></head><body><nav><li>Home</nav>
 <div class="cookie-notice">We use cookies</div>{ARTICLE}<section id=comments><p>First!</p></section><footer>me</footer>"""
