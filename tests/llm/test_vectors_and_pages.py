@@ -1,11 +1,14 @@
 """Vector search, vector near-duplicates and page extraction."""
 
+import random
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ordercraft.llm.extraction import extract_pages
+from ordercraft.llm.extraction import block_token, extract_pages, host_templates, main_text, page_blocks
 from ordercraft.llm.hnsw import SmallWorld
 from ordercraft.llm.search import nearest_neighbours
 from ordercraft.llm.vector_duplicates import sufficient_beam, vector_near_duplicates
@@ -192,3 +195,68 @@ def test_all_parts_of_a_split_article_are_kept(spark):
     want = [f"Story {i} It is long story {i}. Some cell number {i} of a table that holds more text than all else End {i}." for i in range(12)]
     page = f"<body><div class=top>Site name</div><div>{parts}</div><div class=side>Weather {{0}}</div>"
     assert _texts(spark, page.replace("Some cell", "Some cell {0}")) == [w.replace("Some cell", f"Some cell {i}") for i, w in enumerate(want)]
+
+
+def test_repeated_articles_are_kept(spark):
+    page = "<body><div class=top>Site name</div><article><h1>Town {0}</h1>" + "".join(f"<p>Paragraph {k} is told on every page.</p>" for k in range(5)) + "</article>"
+    assert _texts(spark, page) == [f"Town {i} " + " ".join(f"Paragraph {k} is told on every page." for k in range(5)) for i in range(12)]
+
+
+def test_texts_out_of_step_with_all_containers_are_no_template(spark):
+    """Most pages quote one sentence: as often as no container, so it belongs to the articles."""
+    page = "<body><div class=top>Site name</div><div class=text><p>Story {0} is told here at some length.</p>{1}<p>Read more</p></div>"
+    rows = [(f"http://d.example/{i}", page.format(i, "<p>To be or not to be.</p>" if i % 4 else "")) for i in range(12)]
+    got = [r["text"] for r in extract_pages(_pages(spark, rows)).orderBy("page_id").collect()]
+    assert got == [f"Story {i} is told here at some length." + (" To be or not to be." if i % 4 else "") for i in range(12)]
+
+
+def _template(pages, least=4):
+    """Classes by whole occurrence vectors and the order in each page, in one process."""
+    streams = [[block_token(b) for b in page_blocks(p)] for p in pages]
+    vector = {t: tuple(s.count(t) for s in streams) for s in streams for t in s}
+    classes = {}
+    for token, v in vector.items():
+        classes.setdefault(v, set()).add(token)
+    fixed = set()
+    for v, tokens in classes.items():
+        held = {p for p, n in zip(pages, v) if n}
+        if len(pages) < least or 2 * sum(n > 0 for n in v) < len(pages) or len(held) < 2 or len({t % 2 for t in tokens}) < 2:
+            continue
+        ahead = {t: set() for t in tokens}
+        for stream in streams:
+            own = [t for t in stream if t in tokens]
+            for before, token in zip([None, *own], own):
+                ahead[token].add(before)
+        fixed |= {t for t in tokens if t % 2 and len(ahead[t]) == 1}
+    return fixed
+
+
+def test_templates_equal_a_full_deduction(spark):
+    chance, rows = random.Random(6), []
+    for host in range(12):
+        parts = [f"<div class=c{k}>Fixed {k}.</div>" for k in range(4)] + [f"<ul><li>Item {k}</ul>" for k in range(2)]
+        for i in range(chance.randrange(1, 14)):
+            own = [p for p in parts if chance.random() < 0.97]
+            if host % 4 == 0 and chance.random() < 0.3:
+                chance.shuffle(own)
+            rows.append((f"h{host}", "".join(own) + f"<section><p>Own {chance.randrange(6)}.<p>Own {i}.</section>" * chance.randrange(3)))
+    got = {r["host"]: set(r["fixed"]) for r in host_templates(spark.createDataFrame(rows, "host string, html string")).collect()}
+    want = {h: _template([p for g, p in rows if g == h]) for h in {h for h, _ in rows}}
+    assert got == {h: t for h, t in want.items() if t} and len(got) > 2
+
+
+@pytest.mark.parametrize("inside, text", [
+    ("<p data-x=Don't>First paragraph here.</p><p>Second one isn't lost.</p>", "First paragraph here. Second one isn't lost."),
+    ('<p title="5" tall">Text.</p>', "Text."), ("<p title='a>b' >Text.</p><br/><hr / >x", "Text. x"), ("1 < 2 <3 & 4 > 3", "1 < 2 <3 & 4 > 3"),
+    ("<p data-id=footer data-class=ad title=\"class=ad\">Text.</p>", "Text."), ("a<!-- > -- --> b<!-- c", "a b"), ("a <b c", "a"), ("a</ >b</p>c", "ab c"),
+    ("<SCRIPT x='</script>'>var a = '<p>'</Script >a<title>b", "a"),
+])
+def test_markup_by_the_rules(inside, text):
+    assert main_text(f"<article>{inside}", None) == text
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<div x='", '<a b="1>" ', "<", "<!-", "</", "<script>", "<p>a", "<a =", "<div>"])
+def test_broken_markup_takes_little_time(piece):
+    began = time.monotonic()
+    main_text("<article>" + piece * (200_000 // len(piece)), None)
+    assert time.monotonic() - began < 5
