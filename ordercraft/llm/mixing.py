@@ -9,6 +9,7 @@ number per domain reaches the driver.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -112,6 +113,9 @@ def fit_mix(expected: DataFrame, targets: dict[str, float], tolerance: float = 1
     smallest at which no domain has to shrink: documents of scarce domains are
     repeated rather than others dropped.  Gradients are scaled by the memberships'
     second moments, so a few steps suffice; rates never fall below zero.
+
+    Without any token all rates are 1.  Where no rates reach the targets, as when a
+    domain has no document of its own, the nearest ones found are returned with a warning.
     """
     names, k = list(targets), len(targets)
     share = np.array([targets[d] for d in names], float)
@@ -134,6 +138,8 @@ def fit_mix(expected: DataFrame, targets: dict[str, float], tolerance: float = 1
         mix.steps.append((scale @ (totals - goal)).tolist())
         rate = mix.rate(F.col("e"))
         totals = np.array(own.agg(*(F.sum(F.col("e")[i] * rate) for i in range(k))).first(), float)
+    if (away := np.abs(totals - goal).max() / goal.sum()) > tolerance:
+        warnings.warn(f"the mix is still {away:.1%} of all tokens away from its targets")
     return mix
 
 

@@ -115,7 +115,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, most_stretches: int
             yield pa.RecordBatch.from_arrays([*keys, *columns], ["own", "text_hash", "prefix", "first", "windows", "digest"])
 
     every = written(docs.mapInArrow(scan, "own long, text_hash long, prefix long, first int, windows int, digest long"), "stretches")
-    shared = every.groupBy("prefix").count().where("count > 1").select("prefix")
+    # written, so that Spark can split a frequent prefix when it joins the two
+    shared = written(every.groupBy("prefix").count().where("count > 1").select("prefix"), "shared-prefixes")
     some = written(every.join(shared, "prefix"), "shared-stretches")
     # one sample of each different stretch goes into a tree
     different = written(some.groupBy("prefix", "digest").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ PAIR_VALUE = 0.4
 class FtrlSettings:
     """``alpha`` and ``beta`` shape the per-feature rates, ``l1`` and ``l2`` regularise,
     features fall into ``2 ** bits`` buckets and at most ``examples`` labelled
-    documents are learned from, each seen ``passes`` times."""
+    documents are learned from, each seen ``passes`` times within its ``block``."""
 
     alpha: float = 4.0
     beta: float = 1.0
@@ -37,6 +38,7 @@ class FtrlSettings:
     bits: int = 20
     examples: int = 20_000
     passes: int = 2
+    block: int = 10_000
 
 
 def text_features(text: str, bits: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +114,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = Ft
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = Ftrl(settings)
-        for batch in batches:
-            seen = [text_features(t, settings.bits) for t in batch["text"]]
+        examples = ((text_features(t, settings.bits), label) for b in batches for t, label in zip(b["text"], b["label"]))
+        while block := list(islice(examples, settings.block)):
             for _ in range(settings.passes):
-                for features, label in zip(seen, batch["label"]):
+                for features, label in block:
                     model.learn(*features, label)
         w = model.weights(np.arange(len(model.z)))
         at = np.flatnonzero(w)

@@ -77,6 +77,36 @@ def test_shards_are_contiguous_and_balanced(spark, sf_mid):
     assert len(sums) == 8 and sums.max() - sums.min() <= 2 * got["size"].max()
 
 
+def test_shards_equal_one_running_sum(spark):
+    docs = [(i * 7 % 101, "é" * (i * i % 90)) for i in range(101)] + [(300, "x" * 4000), (301, None)]
+    total, done, want = sum(len((t or "").encode()) + 1 for _, t in docs), 0, {}
+    for doc_id, text in sorted(docs):
+        size = len((text or "").encode()) + 1
+        want[doc_id] = (size, int((done + size / 2) * 8 / total))
+        done += size
+    got = {r["doc_id"]: (r["size"], r["shard"]) for r in shard_by_bytes(documents(spark, docs), 8).collect()}
+    assert got == want
+
+
+def test_mix_equals_projected_gradients_in_one_process(spark):
+    chance = np.random.default_rng(3)
+    tokens = chance.dirichlet([0.3, 0.3, 0.3], 300) * chance.integers(1, 500, 300)[:, None]
+    share = np.array([0.6, 0.3, 0.1])
+    goal = share * (tokens.sum(0) / share).max()
+    shares = tokens / tokens.sum(1, keepdims=True)
+    rate, step = np.ones(300), 1 / np.linalg.eigvals(tokens.T @ shares).real.max()
+    for _ in range(5000):
+        rate = np.maximum(0, rate - step * shares @ (tokens.T @ rate - goal))
+    expected = spark.createDataFrame([(i, row) for i, row in enumerate(tokens.tolist())], "doc_id long, e array<double>")
+    mix = fit_mix(expected.select("e"), {"a": 0.6, "b": 0.3, "c": 0.1})
+    got = expected.select(mix.rate(F.col("e")).alias("r"), "doc_id").orderBy("doc_id").toPandas()["r"].to_numpy()
+    assert np.abs(tokens.T @ rate - goal).max() < 1e-3 * goal.sum()
+    assert np.abs(tokens.T @ got - goal).max() < 1e-3 * goal.sum()
+    assert (got >= 0).all() and np.abs(got - rate).max() < 0.1
+    with pytest.warns(UserWarning, match="away from its targets"):
+        fit_mix(expected.select(F.transform("e", lambda x: x * 0 + 1).alias("e")), {"a": 0.6, "b": 0.3, "c": 0.1})
+
+
 def test_shards_of_odd_documents(spark):
     got = shard_by_bytes(documents(spark, ODD), 3).toPandas()
     assert len(got) == len(ODD) and got["shard"].between(0, 2).all()
