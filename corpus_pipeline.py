@@ -20,7 +20,7 @@ from ordercraft.sources.scratch import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents scored under 0.5."""
+    """Keep the documents scored under 0.5; NULL and empty texts are scored alike."""
     model = fit_toxicity(docs, table(spark, folder, "labels"))
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
@@ -42,13 +42,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put a mark in place of every secret."""
+    """Put a mark in place of every secret; NULL texts stay NULL.
+
+    ``n_chars``, the length of the text, follows it where the documents have it.
+    """
     masked = docs.withColumn("text", mask_secrets(F.col("text"), randomness_limits(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents as often as the language weights ask for."""
+    """Take documents as often as the language weights ask for; those without words once."""
     model = jobs.language_model(docs, table(spark, folder, "labels"))
     expected = expected_tokens(F.col("text"), model)
     mix = fit_mix(docs.select(expected), jobs.LANGUAGE_WEIGHTS)
