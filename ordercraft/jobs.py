@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import anomaly as anomaly_ops
-from ordercraft.operators import cube, deliveries, history, quality, reports, views
+from ordercraft.operators import campaigns, cube, deliveries, history, quality, reports, views
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import coerce_features, drop_incomplete, parse_order_lines
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
@@ -359,6 +359,17 @@ def customer_cohorts(spark, folder):
     return history.customer_cohorts(warehouse(spark, folder))
 
 
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the whole warehouse as display text."""
+    return reports.kpi_cards(warehouse(spark, folder))
+
+
+def campaign_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases by the newsletter and voucher setting that held on the day of the order."""
+    return campaigns.campaign_sales(table(spark, folder, "warehouse_lines"), table(spark, folder, "customer_profiles"))
+
+
+
 def products_bought_together(spark, folder):
     return history.products_bought_together(warehouse(spark, folder))
 

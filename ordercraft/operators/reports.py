@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions import first_by, money_sum, month_key, nan_to_null, ratio_or_zero, zero_if_null
+from ordercraft.functions import first_by, format_money, format_percent, money_sum, month_key, nan_to_null, ratio_or_zero, zero_if_null
 from ordercraft.operators.filters import DashboardFilter
 from ordercraft.operators.ranking import top_k
 from ordercraft.sources.scratch import staged
@@ -46,6 +46,21 @@ def kpi_summary(
     return filt.apply(lines).agg(*kpi_columns(count_orders_by))
 
 
+def kpi_cards(lines: DataFrame) -> DataFrame:
+    """The headline figures as the dashboard's cards print them, one row per card.
+
+    Sums are exact; only the text is rounded, half away from zero.
+    """
+    margin = ratio_or_zero(F.col("total_profit"), F.col("total_sales"), 100.0)
+    cards = {
+        "Total sales": format_money("total_sales"), "Total profit": format_money("total_profit"),
+        "Profit margin": format_percent(margin), "Orders": F.format_number("total_orders", 0),
+        "Average order": format_money("avg_order_value"), "Customers": F.format_number("unique_customers", 0),
+    }
+    card = F.explode(F.array(*(F.struct(F.lit(name).alias("card"), text.alias("text")) for name, text in cards.items())))
+    return kpi_summary(lines).select(card.alias("c")).select("c.*")
+
+
 def sales_by_category(lines: DataFrame, filt: DashboardFilter = NO_FILTER) -> DataFrame:
     return filt.apply(lines).groupBy("category").agg(zero_if_null(money_sum("sales")).alias("sales"))
 
