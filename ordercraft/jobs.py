@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import anomaly as anomaly_ops
-from ordercraft.operators import campaigns, cube, deliveries, history, quality, reports, views
+from ordercraft.operators import campaigns, cube, deliveries, drift, history, identities, quality, reports, views
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import coerce_features, drop_incomplete, parse_order_lines
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
@@ -369,6 +369,17 @@ def campaign_sales(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.campaign_sales(table(spark, folder, "warehouse_lines"), table(spark, folder, "customer_profiles"))
 
 
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer IDs of the order file, the warehouse and the feed, joined to persons."""
+    return identities.customer_identities(
+        *(table(spark, folder, name) for name in ("raw_order_lines", "warehouse_lines", "feed_rows"))
+    )
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's accepted feed lines are from the warehouse lines."""
+    return drift.feature_drift(warehouse(spark, folder), table(spark, folder, "feed_rows"))
+
 
 def products_bought_together(spark, folder):
     return history.products_bought_together(warehouse(spark, folder))
