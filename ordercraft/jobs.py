@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import anomaly as anomaly_ops
-from ordercraft.operators import campaigns, cube, deliveries, drift, history, identities, quality, reports, views
+from ordercraft.operators import campaigns, cube, deliveries, drift, history, identities, levels, quality, reports, tiers, views
 from ordercraft.operators.anomaly import IsolationForest
 from ordercraft.operators.cleaning import coerce_features, drop_incomplete, parse_order_lines
 from ordercraft.operators.filters import DashboardFilter, filter_inliers, filter_nulls, filter_recent
@@ -381,6 +381,16 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(warehouse(spark, folder), table(spark, folder, "feed_rows"))
 
 
+def customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """VIP, regular and occasional customers of the warehouse."""
+    return tiers.customer_tiers(warehouse(spark, folder))
+
+
+def branch_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each state's monthly sales moved to a new lasting level."""
+    return levels.branch_level_shifts(warehouse(spark, folder))
+
+
 def products_bought_together(spark, folder):
     return history.products_bought_together(warehouse(spark, folder))
 
