@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ordercraft.functions import merged_money, money_partials, month_key, zero_if_null
 from ordercraft.operators.views import DIMENSIONS
 
+# Lines of one task; each is offered to 16 selections.
+TASK_LINES = 50_000
+
 
 def dashboard_cube(lines: DataFrame) -> DataFrame:
     """One row per selection of category, region, segment and month that keeps any line.
@@ -18,9 +21,12 @@ def dashboard_cube(lines: DataFrame) -> DataFrame:
     be selected; their lines count where that column is open.  Lines are reduced to one
     row per combination and customer before each is offered to the 16 selections it
     belongs to, and customers are counted by grouping, so none of them is gathered.
+    Tasks grow in number with the lines, not in size.
     """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // TASK_LINES + 1)
     value = {d: month_key("order_date") if d == "month" else F.col(d) for d in DIMENSIONS}
-    cells = lines.groupBy(*(F.when(v != "", v).alias(d) for d, v in value.items()), "customer_id").agg(
+    chosen_by = lines.select(*(F.when(v != "", v).alias(d) for d, v in value.items()), "customer_id", "sales", "profit")
+    cells = chosen_by.repartition(tasks, *DIMENSIONS, "customer_id").groupBy(*DIMENSIONS, "customer_id").agg(
         *money_partials("sales", "sold"), *money_partials("profit", "earned"), F.count("*").alias("rows")
     )
 
@@ -34,7 +40,7 @@ def dashboard_cube(lines: DataFrame) -> DataFrame:
     selections = F.array_compact(F.array(*map(selection, product((False, True), repeat=len(DIMENSIONS)))))
     parts = ["sold", "sold_rest", "earned", "earned_rest", "rows"]
     per_customer = (
-        cells.select(F.explode(selections).alias("selected"), "customer_id", *parts)
+        cells.repartition(tasks, "customer_id").select(F.explode(selections).alias("selected"), "customer_id", *parts)
         .groupBy("selected", "customer_id").agg(*(F.sum(p).alias(p) for p in parts))
     )
     return (
