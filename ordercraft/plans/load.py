@@ -1,10 +1,10 @@
 """The load job: parse, validate, split, report and write the two tables.
 
-The raw text is parsed and validated in one pass and staged once as Parquet,
-partitioned by ``is_rejected``.  The accepted and rejected writes then read
-only their own partition, and the report reads two columns, so the expensive
-CSV parse never runs twice and a lost executor recomputes from the stage, not
-from the raw files.
+The raw text is parsed and validated in one pass and staged once as Parquet.
+The accepted and rejected writes filter the stage, and the report reads two
+columns, so the expensive CSV parse never runs twice and a lost executor
+recomputes from the stage, not from the raw files.  The stage is one folder:
+parting it by ``is_rejected`` would sort all rows of a task in memory.
 """
 
 from __future__ import annotations
@@ -80,9 +80,8 @@ def run_sales_load(
         F.count_if(~F.col("is_rejected")).alias("accepted"),
         F.count_if(F.col("is_rejected")).alias("rejected"),
     )
-    observed.write.mode("overwrite").partitionBy("is_rejected").parquet(staging)
-    # The schema is given so the partition column reads back as boolean.
-    staged = spark.read.schema(validated.schema).parquet(staging).select(*VALIDATED_COLUMNS)
+    observed.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
 
     accepted_rows = staged.filter(~F.col("is_rejected")).select(*ORDER_LINE_COLUMNS)
     store.write(accepted_rows, ACCEPTED_TABLE)
