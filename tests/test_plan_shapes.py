@@ -5,6 +5,7 @@ import io
 import re
 
 from ordercraft import jobs
+from ordercraft.operators import cube
 from ordercraft.operators.filters import DashboardFilter
 
 
@@ -63,3 +64,10 @@ def test_anomaly_figures_stage_only_their_columns(spark, sf_small):
     assert schema == "_score:double"
     (schema,) = _read_schemas(_plan(jobs.anomaly_points(spark, sf_small)))
     assert "order_id" not in schema
+
+
+def test_cube_tasks_grow_in_number_with_the_lines(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(cube, "TASK_LINES", 50)
+    lines = jobs.warehouse(spark, sf_small)
+    (tasks,) = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", _plan(cube.dashboard_cube(lines)))
+    assert int(tasks) == lines.count() // 50 + 1
