@@ -7,6 +7,7 @@ import re
 from ordercraft import jobs
 from ordercraft.operators import cube
 from ordercraft.operators.filters import DashboardFilter
+from ordercraft.plans.load import validated_lines
 
 
 def _plan(df) -> str:
@@ -71,3 +72,7 @@ def test_cube_tasks_grow_in_number_with_the_lines(spark, sf_small, monkeypatch):
     lines = jobs.warehouse(spark, sf_small)
     (tasks,) = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", _plan(cube.dashboard_cube(lines)))
     assert int(tasks) == lines.count() // 50 + 1
+
+
+def test_dates_are_read_without_datetime_patterns(spark, sf_small):
+    assert "gettimestamp" not in _plan(validated_lines(jobs.raw_lines(spark, sf_small))).lower()
