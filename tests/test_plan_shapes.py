@@ -76,3 +76,8 @@ def test_cube_tasks_grow_in_number_with_the_lines(spark, sf_small, monkeypatch):
 
 def test_dates_are_read_without_datetime_patterns(spark, sf_small):
     assert "gettimestamp" not in _plan(validated_lines(jobs.raw_lines(spark, sf_small))).lower()
+
+
+def test_load_stages_rows_unsorted(spark, sf_small):
+    # a folder for each value of is_rejected would need all rows of a task sorted
+    assert not any("is_rejected=" in file for file in jobs.sales_load(spark, sf_small).inputFiles())
