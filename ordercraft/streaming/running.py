@@ -20,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordercraft.functions import month_key, ratio_or_zero
 from ordercraft.functions.measures import EXACT, exact_part, rest_part
-from ordercraft.streaming.feed import FEED_SCHEMA, TWO_MINUTES, read_feed_stream, read_or_none, validated_feed
+from ordercraft.streaming.feed import (
+    FEED_SCHEMA, TWO_MINUTES, read_feed_stream, read_or_none, session_settings, validated_feed,
+)
 
 
 @dataclass(frozen=True)
@@ -150,6 +152,10 @@ class FigureSink:
         return None if pointer is None else pointer.first()["batch_id"]
 
 
+# Deliveries of one trigger.  Each trigger writes the whole state, so few large ones cost less.
+MAX_FILES = 10_000
+
+
 def figure_stream(spark: SparkSession, figure: RunningFigure, landing_root: str, **parse_options) -> DataFrame:
     """The figure's state as a native streaming aggregation over the feed.
 
@@ -157,7 +163,7 @@ def figure_stream(spark: SparkSession, figure: RunningFigure, landing_root: str,
     restart); no watermark, so late order dates always count.  A re-sent file
     lands on the path it was first read from, which the file source skips.
     """
-    stream = read_feed_stream(spark, landing_root)
+    stream = read_feed_stream(spark, landing_root, max_files_per_trigger=MAX_FILES)
     return figure.batch_state(validated_feed(stream, **parse_options))
 
 
@@ -169,13 +175,15 @@ def start_native_figure(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str = TWO_MINUTES,
+    state_partitions: int = 16,
     **parse_options,
 ) -> StreamingQuery:
     """Keep ``figure`` with Spark's own streaming aggregation in complete mode.
 
     After every trigger the complete current state is written to the sink's
     next slot and the pointer moves to it, so readers always see a whole state
-    and a replayed trigger rewrites the same slot.
+    and a replayed trigger rewrites the same slot.  ``state_partitions`` is settled at the
+    first start: every trigger opens and saves each of them, and the groups are few.
     """
     state = figure_stream(spark, figure, landing_root, **parse_options)
 
@@ -191,7 +199,9 @@ def start_native_figure(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # a stream keeps this setting as it was when it started
+    with session_settings(spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        return writer.start()
 
 
 def current_figure(spark: SparkSession, figure: RunningFigure, sink: FigureSink) -> DataFrame:

@@ -137,3 +137,14 @@ def test_names_with_spaces_and_signs_are_kept(spark, workdir):
     _deliver(landing, "a b+c.csv", _t(1), [_line(1)])
     ingest.start_ingest(spark, landing, sinks, f"{workdir}/ckpt", available_now=True).awaitTermination()
     assert [r[0] for r in ingest.ingested_rows(spark, sinks).select("feed_file").collect()] == ["a b+c.csv"]
+
+
+def test_state_is_kept_in_few_partitions(spark, workdir):
+    _deliver(f"{workdir}/in", *FIRST[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    running.start_native_figure(
+        spark, running.MONTHLY_SALES, f"{workdir}/in", running.FigureSink(f"{workdir}/sink"), f"{workdir}/ckpt",
+        available_now=True, state_partitions=3,
+    ).awaitTermination()
+    assert sorted(d for d in os.listdir(f"{workdir}/ckpt/state/0") if d.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
