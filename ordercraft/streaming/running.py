@@ -189,9 +189,8 @@ def start_native_figure(
 
     def publish(current: DataFrame, batch_id: int) -> None:
         current.write.mode("overwrite").parquet(sink.slot(batch_id))
-        current.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-            sink.pointer
-        )
+        pointer = current.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
+        pointer.write.mode("overwrite").parquet(sink.pointer)
 
     writer = (
         state.writeStream.outputMode("complete")
