@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordercraft.functions import month_key, nan_to_null
 from ordercraft.schema import ORDER_LINE_COLUMNS, TYPED_SCHEMA
-from ordercraft.sources.scratch import run_folder, staged
+from ordercraft.sources.scratch import staged
 
 MONTH = "order_month"
 
@@ -23,7 +23,7 @@ class MonthlyLines:
 
     def write(self, lines: DataFrame) -> None:
         """Replace the whole table."""
-        self._by_month(lines).write.mode("overwrite").partitionBy(MONTH).parquet(self.path)
+        self._gathered(with_month(lines)).write.mode("overwrite").partitionBy(MONTH).parquet(self.path)
 
     def read(self, spark: SparkSession, months: list[str] | None = None) -> DataFrame:
         """The 21 columns and ``order_month``; with ``months``, only their folders are read."""
@@ -33,16 +33,20 @@ class MonthlyLines:
 
     def replace(self, lines: DataFrame, months: list[str]) -> None:
         """Put ``lines``, all of them from ``months``, in place of what the table holds of these months."""
-        self._by_month(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
+        self._gathered(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         left = {r[0] for r in lines.select(MONTH).distinct().collect()}
         for month in set(months) - left:
             lines.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
 
     @staticmethod
-    def _by_month(lines: DataFrame) -> DataFrame:
+    def _gathered(lines: DataFrame) -> DataFrame:
         # rebalancing splits a month that is too large for one task and one file
-        month = F.coalesce(month_key("order_date"), F.lit("undated"))
-        return lines.select(*ORDER_LINE_COLUMNS, month.alias(MONTH)).hint("rebalance", F.col(MONTH))
+        return lines.hint("rebalance", F.col(MONTH))
+
+
+def with_month(lines: DataFrame) -> DataFrame:
+    """The 21 columns and ``order_month``."""
+    return lines.select(*ORDER_LINE_COLUMNS, F.coalesce(month_key("order_date"), F.lit("undated")).alias(MONTH))
 
 
 def _comparable(lines: DataFrame) -> DataFrame:
@@ -72,11 +76,13 @@ def refresh_changed_lines(spark: SparkSession, table: MonthlyLines, accepted: Da
     each state.  Both states are first compared by a few numbers per month; only months that
     differ are compared line by line and written again.  A refresh that was cut short leaves
     some of these months as they were, and the next one finds them.
+
+    ``accepted`` is read twice, for the comparison and for the months that differ: pass stored
+    lines, such as those that a load has staged.
     """
-    state = MonthlyLines(run_folder(spark, "accepted-lines"))
-    state.write(accepted)
-    months = _changed_months(table.read(spark), state.read(spark))
-    after = state.read(spark, months)
+    state = with_month(accepted)
+    months = _changed_months(table.read(spark), state)
+    after = staged(state.where(F.col(MONTH).isin(months)), "changed-months")
     copies = {"copies_before": table.read(spark, months), "copies_after": after}
     sides = [
         _comparable(lines).select(*ORDER_LINE_COLUMNS, *(F.lit(int(c == side)).cast("long").alias(c) for c in copies))

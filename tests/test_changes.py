@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+from ordercraft.plans import changes
 from ordercraft.plans.changes import MonthlyLines, refresh_changed_lines
 from ordercraft.schema import ORDER_LINE_COLUMNS, TYPED_SCHEMA
 
@@ -46,3 +47,13 @@ def test_table_emptied_and_filled(spark, workdir):
     table.write(none)
     assert refresh_changed_lines(spark, table, some).count() == 2 and table.read(spark).count() == 2
     assert refresh_changed_lines(spark, table, none).count() == 2 and table.read(spark).count() == 0
+
+
+def test_months_without_changes_are_not_copied(spark, workdir, monkeypatch):
+    copied, write = [], MonthlyLines.write
+    monkeypatch.setattr(changes, "staged", lambda lines, job: copied.append(lines.collect()) or lines.localCheckpoint())
+    monkeypatch.setattr(MonthlyLines, "write", lambda table, lines: copied.append(lines.collect()) or write(table, lines))
+    table = MonthlyLines(f"{workdir}/t")
+    write(table, spark.createDataFrame([line(1), line(2)], TYPED_SCHEMA))
+    refresh_changed_lines(spark, table, spark.createDataFrame([line(1), line(2, city="a")], TYPED_SCHEMA))
+    assert copied and all(r["order_date"].month == 2 for rows in copied for r in rows)
