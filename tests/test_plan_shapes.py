@@ -81,3 +81,12 @@ def test_dates_are_read_without_datetime_patterns(spark, sf_small):
 def test_load_stages_rows_unsorted(spark, sf_small):
     # a folder for each value of is_rejected would need all rows of a task sorted
     assert not any("is_rejected=" in file for file in jobs.sales_load(spark, sf_small).inputFiles())
+
+
+def test_only_scans_of_few_splits_are_shuffled(spark, workdir):
+    cores = spark.sparkContext.defaultParallelism
+    for splits, shuffled in ((1, True), (cores - 1, False)):
+        spark.range(1000).repartition(splits).write.parquet(f"{workdir}/{splits}")
+        table = spark.read.parquet(f"{workdir}/{splits}")
+        assert table.rdd.getNumPartitions() == splits
+        assert ("RoundRobinPartitioning" in _plan(jobs.spread(table))) == shuffled
